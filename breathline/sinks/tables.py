@@ -35,14 +35,15 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str],
 
 def upsert_partitions(spark: SparkSession, path: str, batch: DataFrame, partition_cols: list[str],
                       merge: Callable[[DataFrame, DataFrame], DataFrame],
-                      empty: DataFrame | None = None) -> None:
+                      empty: DataFrame | None = None, schema=None) -> None:
     """Merge ``batch`` into the table at ``path``, rewriting only touched partitions.
 
     ``merge(current_rows_of_touched_partitions, batch)`` returns the new rows
     of those partitions, including the partition columns.
     """
     if path_exists(spark, path):
-        current = spark.read.parquet(path)
+        reader = spark.read.schema(schema) if schema is not None else spark.read
+        current = reader.parquet(path)
     else:
         current = empty if empty is not None else batch.limit(0)
     touched = broadcast_if_small(batch.select(*partition_cols).distinct())
@@ -50,7 +51,7 @@ def upsert_partitions(spark: SparkSession, path: str, batch: DataFrame, partitio
     merged = merge(old, batch)
     staging = fresh_dir(spark, "staging")
     write_partitioned(merged, staging, partition_cols)
-    staged = spark.read.parquet(staging)
+    staged = (spark.read.schema(schema) if schema is not None else spark.read).parquet(staging)
     (staged.write.mode("overwrite").partitionBy(*partition_cols).parquet(path))
 
 
