@@ -32,7 +32,11 @@ def _norm_value(v):
         return None
     if isinstance(v, decimal.Decimal):
         return float(v)
-    if isinstance(v, (np.ndarray, list, tuple)):
+    if isinstance(v, np.ndarray):
+        if v.ndim == 0:
+            return _norm_value(v.item())
+        return tuple(_norm_value(x) for x in v.tolist())
+    if isinstance(v, (list, tuple)):
         return tuple(_norm_value(x) for x in v)
     if isinstance(v, np.generic) and not isinstance(v, np.datetime64):
         return _norm_value(v.item())
