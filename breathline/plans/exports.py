@@ -71,7 +71,7 @@ def csv_export_quality(spark: SparkSession, base_dir: str) -> DataFrame:
                  F.bool_and(F.col("line").endswith("\r")).alias("crlf")))
 
 
-def _chosen_files(inputs: StationInputs) -> DataFrame:
+def chosen_files(inputs: StationInputs) -> DataFrame:
     """Chosen sessions with their export file name, document streams and coordinates."""
     return (inputs.choice.where(F.col("session_id").isNotNull())
             .withColumn("file_name", export_file_name(F.col("sensor_id"), F.col("title"))))
@@ -81,14 +81,14 @@ def csv_export_header(spark: SparkSession, base_dir: str) -> DataFrame:
     """Nine header lines of each chosen session's export file that does not exist yet."""
     inputs = StationInputs(spark, base_dir)
     existing = read_table(spark, base_dir, "export_lines").select("file_name").distinct()
-    files = (_chosen_files(inputs).where("has_streams")
+    files = (chosen_files(inputs).where("has_streams")
              .join(existing, "file_name", "left_anti"))
     return C.header_lines(files)
 
 
 def export_rows(inputs: StationInputs, lines: DataFrame, now) -> DataFrame:
     """New export rows of every chosen session: whole seconds after the file's resume point."""
-    files = _chosen_files(inputs).where(F.exists("streams", lambda s: s.stream_id.isNotNull()))
+    files = chosen_files(inputs).where(F.exists("streams", lambda s: s.stream_id.isNotNull()))
     hw = high_water(lines).select("file_name", "last_ts", "distinct_ts")
     now_col = now_literal(now)
     plan = (files.join(hw, "file_name", "left")
@@ -170,7 +170,7 @@ def station_csv_export(spark: SparkSession, base_dir: str, now=None,
     lines = store.lines()
     rows = export_rows(inputs, lines, now).checkpoint(eager=True)
     existing = lines.groupBy("file_name").agg(F.max("line_no").alias("last_line"))
-    new_files = (_chosen_files(inputs).join(rows.select("file_name").distinct(), "file_name")
+    new_files = (chosen_files(inputs).join(rows.select("file_name").distinct(), "file_name")
                  .join(existing, "file_name", "left_anti"))
     headers = C.header_lines(new_files)
     data = _line_numbers(rows, existing)
