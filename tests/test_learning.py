@@ -16,9 +16,11 @@ def test_stream_classifier_held_out_accuracy(spark, sf001):
     feats = learning.stream_features(read_table(spark, sf001, "session_details"),
                                      read_table(spark, sf001, "measurements"))
     labelled = feats.where(F.col("label").isNotNull()).cache()
-    train = labelled.where(F.col("stream_id") % 2 == 0)
-    test = labelled.where(F.col("stream_id") % 2 == 1)
+    # Hold out whole sessions: every metric of a training session is seen, none of a test one.
+    train = labelled.where(F.col("session_id") % 2 == 0)
+    test = labelled.where(F.col("session_id") % 2 == 1)
     centroids = learning.fit_centroids(train)
+    assert len(centroids) == 5
     scored = learning.predict(test, centroids)
     total = scored.count()
     right = scored.where(F.col("predicted") == F.col("label")).count()
