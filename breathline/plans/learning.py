@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from breathline.operators.sessions import latest_documents
@@ -20,7 +20,11 @@ from breathline.plans.sessions import stream_metric_from_name
 from breathline.sources.tables import METRICS, read_table
 
 QUANTILES = [0.25, 0.5, 0.75]
-FEATURES = ["q25", "q50", "q75"]
+# relative_level: log median minus the mean log median of the session's streams,
+# so a site that is dirtier overall keeps its PM1 < PM2.5 < PM10 ordering;
+# spread: log interquartile ratio, which separates PM, humidity and temperature;
+# level: half the log median, the absolute scale with less weight.
+FEATURES = ["relative_level", "spread", "level"]
 SKETCH_ACCURACY = 1_000
 
 
@@ -42,8 +46,13 @@ def stream_features(details: DataFrame, measurements: DataFrame) -> DataFrame:
              .agg(q.alias("q"), F.count(F.lit(1)).alias("n"),
                   F.any_value("sensor_id").alias("sensor_id")))
     feats = stats.select("stream_id", "n", "sensor_id",
-                         *[F.log(F.col("q")[i]).alias(name) for i, name in enumerate(FEATURES)])
-    return streams.join(feats, "stream_id")
+                         F.log(F.col("q")[1]).alias("log_median"),
+                         (F.log(F.col("q")[2]) - F.log(F.col("q")[0])).alias("spread"))
+    per_session = Window.partitionBy("session_id")
+    return (streams.join(feats, "stream_id")
+            .withColumn("relative_level",
+                        F.col("log_median") - F.avg("log_median").over(per_session))
+            .withColumn("level", F.col("log_median") * 0.5))
 
 
 def fit_centroids(labelled: DataFrame) -> dict[str, list[float]]:
