@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from breathline.operators.common import arrival_order, broadcast_if_small
+from breathline.operators.common import arrival_order
 from breathline.sources.tables import METRICS
 
 SLOTS = 6
@@ -26,9 +26,8 @@ def is_valid_measurement() -> Column:
 
 
 def stream_dimension(slots: DataFrame) -> DataFrame:
-    """(stream_id, station, slot) for chosen streams that have an id; checked-size broadcast."""
-    dim = slots.where(F.col("stream_id").isNotNull()).select("stream_id", "station", "slot")
-    return broadcast_if_small(dim)
+    """(stream_id, station, slot) for chosen streams that have an id."""
+    return slots.where(F.col("stream_id").isNotNull()).select("stream_id", "station", "slot")
 
 
 def chosen_measurements(measurements: DataFrame, slots: DataFrame,
@@ -56,11 +55,11 @@ def align_slots(tagged: DataFrame, key: Column | str = "time", key_name: str = "
 
 
 def metric_slots(slot_maps: DataFrame) -> DataFrame:
-    """Per station, the configured slot of each metric (``pm1_slot`` ...); checked broadcast."""
+    """Per station, the configured slot of each metric (``pm1_slot`` ...)."""
     maps = slot_maps.dropDuplicates(["station", "slot"])
     per_station = maps.groupBy("station").agg(
         *[F.min(F.when(F.col("metric") == m, F.col("slot"))).alias(f"{m}_slot") for m in METRICS])
-    return broadcast_if_small(per_station)
+    return per_station
 
 
 def map_metrics(aligned: DataFrame, slot_maps: DataFrame, keep_slots: bool = False) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from breathline.functions.values import lenient_number, normalized_title
 from breathline.operators import align
-from breathline.operators.common import broadcast_if_small
 from breathline.sources.tables import METRICS, STATION_COLUMNS
 
 RESUME_GAP_MS = 60_000
@@ -85,7 +84,7 @@ def window_of(time_ms: Column, resume: Column, stop: Column, hours: int) -> Colu
 
 def pending_dimension(points: DataFrame) -> DataFrame:
     """Resume and stop of pending stations, for joining onto measurements."""
-    return broadcast_if_small(points.where("pending").select("station", "resume", "stop"))
+    return points.where("pending").select("station", "resume", "stop")
 
 
 def in_range(resume: Column, stop: Column) -> Column:
@@ -118,7 +117,7 @@ def candidate_rows(measurements: DataFrame, points: DataFrame, slot_maps: DataFr
     m = measurements.join(pend, "station").where(in_range(F.col("resume"), F.col("stop")))
     aligned = align.align_slots(m, F.timestamp_millis("time"), "timestamp")
     mapped = align.map_metrics(aligned, slot_maps)
-    attrs = broadcast_if_small(points.where("pending").select(
+    attrs = (points.where("pending").select(
         "station", normalized_title(F.col("title"), False).alias("session_name"),
         F.round(coordinate(F.col("latitude"), coordinates).try_cast("decimal(38,10)"), 8)
         .alias("latitude"),

@@ -1,24 +1,17 @@
-"""Small plan helpers shared by the operators."""
+"""Small plan helpers shared by the operators.
+
+Joins against per-device, per-session, per-stream and per-station dimensions
+carry no broadcast hints.  Those dimensions come out of aggregations, so
+adaptive execution measures their real size after the shuffle and broadcasts
+them only below ``spark.sql.adaptive.autoBroadcastJoinThreshold``; above it the
+join stays a shuffle join.  The decision is therefore always made on a
+measured size, and it costs no extra job.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension broadcast to every task.  Dimensions here are per device,
-# session, stream or station, so they stay far below this even when the
-# measurement history is very large; beyond it the join shuffles instead.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast hint only after checking the side's row count; otherwise a shuffle join.
-
-    The check reads at most ``max_rows + 1`` rows of the dimension.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def arrival_order() -> F.Column:
     """Arrival order of landed measurements: landing time, then response, then position."""

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from breathline.functions.values import csv_field, csv_number
-from breathline.operators.common import broadcast_if_small
 
 # A comma outside double quotes (an even number of quotes follows it).
 FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
@@ -47,7 +46,7 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     headers = (with_fields.where(F.col("line").startswith(HEADER_PREFIX))
                .groupBy("file_name")
                .agg(F.min_by(F.size("fields"), F.col("line_no")).alias("header_fields")))
-    return with_fields.join(broadcast_if_small(headers), "file_name", "left")
+    return with_fields.join(headers, "file_name", "left")
 
 
 def is_data_line() -> Column:

@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from breathline.operators.common import broadcast_if_small
-
 
 def consecutive_pairs(df: DataFrame, keys: list[str], order_col: str, bucket: Column) -> DataFrame:
     """All pairs of consecutive distinct values of ``order_col`` within each key.
@@ -51,7 +49,7 @@ def number_rows(df: DataFrame, keys: list[str], order_cols: list[str], bucket: C
     offsets = counts.select(*keys, "_b", F.coalesce(F.sum("_n").over(wo), F.lit(0)).alias("_off"))
     w = Window.partitionBy(*keys, "_b").orderBy(*order_cols)
     local = tagged.withColumn("_local", F.row_number().over(w))
-    return (local.join(broadcast_if_small(offsets), [*keys, "_b"])
+    return (local.join(offsets, [*keys, "_b"])
             .withColumn(name, (F.col("_off") + F.col("_local")).cast("long"))
             .drop("_b", "_off", "_local"))
 

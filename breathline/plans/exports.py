@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from breathline.functions.values import csv_second_text, export_file_name, normalized_title
 from breathline.operators import csv_lines as C
 from breathline.operators.align import SLOTS, align_slots
-from breathline.operators.common import broadcast_if_small
 from breathline.operators.sessions import latest_documents
 from breathline.operators.sequence import number_rows
 from breathline.plans import station_sql
@@ -99,7 +98,6 @@ def export_rows(inputs: StationInputs, lines: DataFrame, now) -> DataFrame:
                     F.least(now_col, F.coalesce(F.timestamp_millis("end_ms"), now_col))
                     .alias("stop"),
                     F.coalesce("distinct_ts", F.lit(0)).alias("distinct_ts")))
-    plan = broadcast_if_small(plan)
     m = (inputs.measurements().join(plan.select("station", "resume", "stop"), "station")
          .where((F.col("time") >= F.unix_millis("resume")) & (F.col("time") <= F.unix_millis("stop"))))
     aligned = align_slots(m, F.timestamp_seconds(F.floor(F.col("time") / 1000)), "second")

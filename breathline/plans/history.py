@@ -59,13 +59,23 @@ def station_data_gaps(spark: SparkSession, base_dir: str, threshold_minutes: flo
             .where(F.col("gap_minutes") > F.lit(float(threshold_minutes))))
 
 
-def approx_active_minutes(spark: SparkSession, base_dir: str, rsd: float = 0.005) -> DataFrame:
-    """Distinct streams (exact) and distinct active UTC minutes (HyperLogLog++) per station."""
-    m = StationInputs(spark, base_dir).measurements()
+def approx_active_minutes(spark: SparkSession, base_dir: str, rsd: float = 0.007) -> DataFrame:
+    """Distinct streams (exact) and distinct active UTC minutes (HyperLogLog++) per station.
+
+    ``rsd`` 0.007 gives 2^15 registers: a standard error near 0.6%, so a 2%
+    error is more than three standard errors away.  The sketch merges
+    map-side, so no task ever sees all of a station's minutes.  The exact
+    stream count is a separate small aggregation: mixing an exact distinct
+    into the same aggregate would make Spark expand every row per distinct
+    column.
+    """
+    m = StationInputs(spark, base_dir).measurements().select("station", "stream_id", "time")
     minute = F.floor(F.col("time") / 60_000)
-    return (m.groupBy("station")
-            .agg(F.count_distinct("stream_id").alias("streams"),
-                 F.approx_count_distinct(minute, rsd).cast("double").alias("active_minutes")))
+    minutes = m.groupBy("station").agg(
+        F.approx_count_distinct(minute, rsd).cast("double").alias("active_minutes"))
+    streams = (m.groupBy("station", "stream_id").agg(F.count(F.lit(1)).alias("_n"))
+               .groupBy("station").agg(F.count(F.lit(1)).alias("streams")))
+    return streams.join(minutes, "station").select("station", "streams", "active_minutes")
 
 
 def approx_metric_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 10_000) -> DataFrame:

@@ -1,6 +1,6 @@
 """Jobs over the stored station table: column repairs, audits, reset and serving views.
 
-Repairs rewrite only the (station, date) partitions of the stations they fix,
+Repairs rewrite only the (station, month) partitions of the stations they fix,
 staging the new rows first.  Audits are single-scan aggregations.
 """
 
@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from breathline.operators.common import broadcast_if_small
 from breathline.session import fresh_dir
 from breathline.sinks.station_table import StationTable
 from breathline.sources.tables import METRICS, STATION_COLUMNS, STATION_READINGS, read_table
@@ -162,7 +161,7 @@ def serving_views(spark: SparkSession, base_dir: str, target: str | None = None)
     table = _managed_copy(spark, base_dir, target)
     devices = read_table(spark, base_dir, "devices")
     create_serving_views(spark, devices, table)
-    names = broadcast_if_small(devices.select(F.col("table_name").alias("view_name"), "station"))
+    names = devices.select(F.col("table_name").alias("view_name"), "station")
     return table.read().join(names, "station").select("view_name", *STATION_COLUMNS)
 
 

@@ -20,6 +20,10 @@ REQUIRED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Broadcast only sides measured (at runtime) or estimated (from file sizes)
+    # below these bounds; larger sides are joined with a shuffle.
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
+    "spark.sql.autoBroadcastJoinThreshold": "32MB",
 }
 
 

@@ -15,7 +15,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from breathline.operators.common import broadcast_if_small
 from breathline.session import fresh_dir
 
 
@@ -46,7 +45,7 @@ def upsert_partitions(spark: SparkSession, path: str, batch: DataFrame, partitio
         current = reader.parquet(path)
     else:
         current = empty if empty is not None else batch.limit(0)
-    touched = broadcast_if_small(batch.select(*partition_cols).distinct())
+    touched = batch.select(*partition_cols).distinct()
     old = current.join(touched, partition_cols, "left_semi")
     merged = merge(old, batch)
     staging = fresh_dir(spark, "staging")
