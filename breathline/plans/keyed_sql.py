@@ -128,3 +128,21 @@ SELECT nodo, count(*) AS exports, count(DISTINCT payload) AS payloads,
        min(exported_at) AS first_exported_at, max(exported_at) AS last_exported_at,
        count(DISTINCT payload) > 1 AS changed, arg_max(payload, exported_at) AS last_payload
 FROM r GROUP BY nodo HAVING count(*) >= 2"""
+
+
+# Readings kept by the continuous sync: per key, its latest export among the
+# dated ones (an undated export never overwrites).
+_ROWS_WITH_DATE_SLOT = f"""
+k AS (SELECT nodo, payload, exported_at,
+             CASE WHEN json_valid(payload) THEN json_type(payload) END AS kind FROM keyed_log),
+ks AS (SELECT nodo, payload, exported_at, {_slot(6)} AS s6 FROM k)
+"""
+
+KEYED_SYNC_STREAM_SQL = f"""WITH {_ROWS_WITH_DATE_SLOT},
+rec AS (SELECT nodo, arg_max(payload, exported_at) AS payload FROM ks WHERE {DATED}
+        GROUP BY nodo),
+raw AS ({_decoded_select()}),
+dec AS (SELECT nodo, {_text(6)} AS fecha_hora,
+        {', '.join(f'{_number(i)} AS {n}' for i, n in enumerate(READINGS))}
+        FROM raw)
+SELECT nodo, fecha_hora, {READING_COLS} FROM dec"""
