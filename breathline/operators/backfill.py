@@ -33,15 +33,21 @@ def has_stream_id(streams: Column) -> Column:
     return F.coalesce(F.exists(streams, lambda s: s.stream_id.isNotNull()), F.lit(False))
 
 
-def resume_points(choice: DataFrame, stored: DataFrame, now: Column,
+def last_stored(stored: DataFrame) -> DataFrame:
+    """Latest stored timestamp per station of a station table."""
+    return stored.groupBy("station").agg(F.max("timestamp").alias("last_stored"))
+
+
+def resume_points(choice: DataFrame, marks: DataFrame, now: Column,
                   from_start: bool = False) -> DataFrame:
     """Per registered station whose chosen session has a stream id: where loading resumes.
 
-    resume = last stored timestamp + 60 s, else the session start; stop =
-    least(now, session end), a null end meaning now; pending = resume < stop.
+    ``marks`` holds (station, last_stored).  resume = last stored timestamp +
+    60 s, else the session start; stop = least(now, session end), a null end
+    meaning now; pending = resume < stop.
     """
     stations = choice.where(F.col("session_id").isNotNull() & has_stream_id(F.col("streams")))
-    last = stored.groupBy("station").agg(F.max("timestamp").alias("last_stored"))
+    last = marks.select("station", "last_stored")
     if from_start:
         last = last.limit(0)
     end = F.timestamp_millis("end_ms")

@@ -54,6 +54,25 @@ def number_rows(df: DataFrame, keys: list[str], order_cols: list[str], bucket: C
             .drop("_b", "_off", "_local"))
 
 
+def number_rows_by_group(df: DataFrame, group: str, order_cols: list[str], bucket: Column,
+                         name: str = "row_no") -> DataFrame:
+    """Dense 1-based numbers over all rows in (``group``, ``order_cols``) order.
+
+    Two levels, so no window ever runs without a partition key over large
+    data: rows are numbered within each group (split by ``bucket``), then
+    shifted by the sizes of the earlier groups, from a table with one row
+    per group.
+    """
+    local = number_rows(df, [group], order_cols, bucket, "_in_group")
+    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.partitionBy(F.lit(0)).orderBy(group).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(group, F.coalesce(F.sum("_size").over(before), F.lit(0))
+                           .alias("_group_off"))
+    return (local.join(offsets, group)
+            .withColumn(name, (F.col("_group_off") + F.col("_in_group")).cast("long"))
+            .drop("_group_off", "_in_group"))
+
+
 def range_bucket(df: DataFrame, order_col: str, partitions: int | None = None) -> DataFrame:
     """Tag rows with a balanced bucket that is monotone in ``order_col``.
 

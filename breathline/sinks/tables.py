@@ -34,11 +34,12 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str],
 
 def upsert_partitions(spark: SparkSession, path: str, batch: DataFrame, partition_cols: list[str],
                       merge: Callable[[DataFrame, DataFrame], DataFrame],
-                      empty: DataFrame | None = None, schema=None) -> None:
+                      empty: DataFrame | None = None, schema=None) -> DataFrame:
     """Merge ``batch`` into the table at ``path``, rewriting only touched partitions.
 
     ``merge(current_rows_of_touched_partitions, batch)`` returns the new rows
-    of those partitions, including the partition columns.
+    of those partitions, including the partition columns.  Returns the staged
+    rows that now make up the touched partitions.
     """
     if path_exists(spark, path):
         reader = spark.read.schema(schema) if schema is not None else spark.read
@@ -51,7 +52,8 @@ def upsert_partitions(spark: SparkSession, path: str, batch: DataFrame, partitio
     staging = fresh_dir(spark, "staging")
     write_partitioned(merged, staging, partition_cols)
     staged = (spark.read.schema(schema) if schema is not None else spark.read).parquet(staging)
-    (staged.write.mode("overwrite").partitionBy(*partition_cols).parquet(path))
+    staged.write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
+    return staged
 
 
 def replace_small_table(spark: SparkSession, path: str, rows: list, schema) -> None:
