@@ -35,7 +35,9 @@ def latest_documents(session_details: DataFrame, with_points: bool = False) -> D
                      s.sensor_unit.alias("sensor_unit")]
     if with_points:
         stream_fields.append(s.measurements.alias("measurements"))
-    streams = F.when(s.isNotNull(), F.arrays_zip(*stream_fields))
+    # Null test on an extracted field, not on ``streams`` itself, so the scan
+    # can prune the embedded measurement arrays when they are not asked for.
+    streams = F.when(s.stream_id.isNotNull(), F.arrays_zip(*stream_fields))
     doc = F.struct(F.col("username"), F.col("title"), F.col("latitude"), F.col("longitude"),
                    streams.alias("streams"))
     return (session_details
