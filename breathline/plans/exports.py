@@ -22,6 +22,7 @@ from breathline.session import fresh_dir
 from breathline.sinks.tables import path_exists
 from pyspark.sql import types as T
 
+from breathline.sources.files import read_export_files
 from breathline.sources.tables import EXPORT_LINES, read_table
 
 STORED_LINES = T.StructType([*EXPORT_LINES.fields, T.StructField("file_key", T.LongType())])
@@ -146,12 +147,27 @@ class ExportStore:
          .write.mode("append").partitionBy("file_key").parquet(self.path))
 
     def render_files(self, out_dir: str) -> None:
-        """Write each file's lines in order as text with CRLF line ends, one folder per file."""
-        (self.lines().withColumn("file_key", F.xxhash64("file_name"))
-         .repartition("file_key").sortWithinPartitions("file_key", "line_no")
+        """Write each file's lines in order as CSV text with CRLF line ends.
+
+        One folder per file, named by ``file_key``; ``_names`` maps keys to
+        file names (titles can be longer than a folder name may be).
+        """
+        lines = self.lines().withColumn("file_key", F.xxhash64("file_name"))
+        (lines.repartition("file_key").sortWithinPartitions("file_key", "line_no")
          .select(F.regexp_replace("line", "\r$", "").alias("value"), "file_key")
          .write.mode("overwrite").option("lineSep", "\r\n").partitionBy("file_key")
          .text(out_dir))
+        (lines.select("file_key", "file_name").distinct().coalesce(1)
+         .write.mode("overwrite").parquet(out_dir + "/_names"))
+
+
+def read_rendered_files(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Read files written by ``ExportStore.render_files`` back as numbered lines."""
+    names = spark.read.parquet(out_dir + "/_names")
+    lines = read_export_files(spark, out_dir, name_column="file_key")
+    return (lines.withColumnRenamed("file_name", "file_key")
+            .withColumn("file_key", F.col("file_key").cast("long"))
+            .join(names, "file_key").select("file_name", "line_no", "line"))
 
 
 def station_csv_export(spark: SparkSession, base_dir: str, now=None,

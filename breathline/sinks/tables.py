@@ -26,15 +26,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str],
-                      mode: str = "overwrite") -> None:
-    """Write a table, clustering rows by partition so each partition gets few files."""
-    (df.repartition(*[F.col(c) for c in partition_cols])
-     .write.mode(mode).partitionBy(*partition_cols).parquet(path))
+                      mode: str = "overwrite", sort_cols: list[str] | None = None) -> None:
+    """Write a table, clustering rows by partition so each partition gets few files.
+
+    With ``sort_cols`` the rows of each file are in that order, which keeps
+    Parquet min/max statistics tight for range filters on those columns.
+    """
+    clustered = df.repartition(*[F.col(c) for c in partition_cols])
+    if sort_cols:
+        clustered = clustered.sortWithinPartitions(*partition_cols, *sort_cols)
+    clustered.write.mode(mode).partitionBy(*partition_cols).parquet(path)
 
 
 def upsert_partitions(spark: SparkSession, path: str, batch: DataFrame, partition_cols: list[str],
                       merge: Callable[[DataFrame, DataFrame], DataFrame],
-                      empty: DataFrame | None = None, schema=None) -> DataFrame:
+                      empty: DataFrame | None = None, schema=None,
+                      sort_cols: list[str] | None = None) -> DataFrame:
     """Merge ``batch`` into the table at ``path``, rewriting only touched partitions.
 
     ``merge(current_rows_of_touched_partitions, batch)`` returns the new rows
@@ -50,9 +57,9 @@ def upsert_partitions(spark: SparkSession, path: str, batch: DataFrame, partitio
     old = current.join(touched, partition_cols, "left_semi")
     merged = merge(old, batch)
     staging = fresh_dir(spark, "staging")
-    write_partitioned(merged, staging, partition_cols)
+    write_partitioned(merged, staging, partition_cols, sort_cols=sort_cols)
     staged = (spark.read.schema(schema) if schema is not None else spark.read).parquet(staging)
-    staged.write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
+    write_partitioned(staged, path, partition_cols, sort_cols=sort_cols)
     return staged
 
 
