@@ -138,3 +138,27 @@ SELECT coalesce(m.sensor_id, p.sensor_id) AS sensor_id,
        coalesce(measurement_rows, 0) AS measurement_rows, coalesce(streams, 0) AS streams,
        coalesce(polls, 0) AS polls, first_landed, last_landed
 FROM m FULL JOIN p ON m.sensor_id = p.sensor_id"""
+
+
+def landing_delay_profile(spark: SparkSession, base_dir: str,
+                          accuracy: int = 10_000) -> DataFrame:
+    """How long after its own time each chosen stream's data lands.
+
+    Per station and stream over distinct valid arrivals: the delay between a
+    measurement's time and its landing, as median, 95th percentile and
+    maximum minutes, and how many arrivals landed more than 12 hours late
+    (after the next fetch window would already have started).  Long delays are
+    what the resume rule turns into lost readings.
+    """
+    from breathline.plans.context import StationInputs
+    m = StationInputs(spark, base_dir).measurements()
+    arrivals = (m.groupBy("station", "stream_id", "fetch_id", "pos")
+                .agg(F.any_value("time").alias("time"), F.any_value("landed_at").alias("landed_at")))
+    delay = (F.unix_millis("landed_at") - F.col("time")) / F.lit(60_000.0)
+    q = F.percentile_approx(delay, [0.5, 0.95], accuracy)
+    return (arrivals.groupBy("station", "stream_id")
+            .agg(F.count(F.lit(1)).alias("arrivals"), q.alias("q"),
+                 F.max(delay).alias("max_minutes"),
+                 F.count_if(delay > 12 * 60).alias("over_12h"))
+            .select("station", "stream_id", "arrivals", F.col("q")[0].alias("p50_minutes"),
+                    F.col("q")[1].alias("p95_minutes"), "max_minutes", "over_12h"))

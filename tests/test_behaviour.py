@@ -147,3 +147,14 @@ def test_metric_profile_ignores_non_positive_values(spark, tmp_path):
         str(tmp_path / "station_readings.parquet"))
     got = rows(stored.metric_profile_audit(spark, str(tmp_path)), "columna")
     assert {(r["minimo"], r["maximo"], r["promedio"]) for r in got} == {(2.0, 4.0, 3.0)}
+
+
+def test_landing_delay_profile(spark, base):
+    from breathline.plans import quality
+    got = {r["stream_id"]: r for r in quality.landing_delay_profile(spark, base).collect()}
+    # Stream 3011: valid arrivals T0, T1 (fetch 1), T1 (fetch 2), T3A, T3B; the replay counts once.
+    assert got[3011]["arrivals"] == 5
+    assert got[3011]["over_12h"] == 5
+    assert got[3013]["arrivals"] == 2
+    expected_max = (W.ms(W.L3) - W.ms(W.T3B)) / 60_000
+    assert abs(got[3011]["max_minutes"] - expected_max) < 1e-9
