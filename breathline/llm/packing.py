@@ -25,42 +25,43 @@ from pyspark.sql import functions as F
 
 from breathline.llm.arrow_text import slices
 
-GROUP_DOCUMENTS = 20_000
+GROUP_DOCUMENTS = 8_000
 CACHED_WORDS = 1_000_000
 # Marks that compose with some lower-case ASCII letter but not with its capital.
-LONE_MARKS = "\u0308\u030a\u030c\u0331"
+LONE_MARKS = [mark.encode() for mark in "\u0307\u0308\u030a\u030c\u0331"]
 
 PIECES = ("doc_id long, piece int, start long, length long, ids_crc32 long")
 PACKED = PIECES + ", sequence_id long, offset long"
 # Per vocabulary file: the ids of words met so far in this Python worker.
-_encoded: dict[str, dict[str, bytes]] = {}
+_encoded: dict[str, dict[bytes, bytes]] = {}
 
 
-def plain_case(text: str) -> str:
-    """The text with A-Z lower-cased, where that can't change its tokens.
+def plain_case(text: bytes) -> bytes:
+    """The UTF-8 text with A-Z lower-cased, where that can't change its tokens.
 
     The vocabulary lower-cases anyway, but after composing characters, and after
     looking for its special tokens.
     """
-    if "<|" in text or not text.isascii() and any(mark in text for mark in LONE_MARKS):
+    if b"<|" in text or not text.isascii() and any(mark in text for mark in LONE_MARKS):
         return text
-    return text.encode().lower().decode()
+    return text.lower()
 
 
-def encode_words(tokenizer, words: set[str], known: dict[str, bytes]) -> None:
-    """Add the ids of words, as little-endian 32-bit numbers, to known.
+def encode_words(tokenizer, words: set[bytes], known: dict[bytes, bytes]) -> None:
+    """Add the ids of UTF-8 words, as little-endian 32-bit numbers, to known.
 
     Commas and stops after an ASCII letter or digit are tokens of their own, so
     the word before them is encoded once for all its endings.
     """
     parts = {}
     for word in words:
-        core = word.rstrip(",.")
-        if core != word and core and core[-1].isascii() and core[-1].isalnum():
+        core = word.rstrip(b",.")
+        if core != word and core[-1:].isalnum():
             parts[word] = core, word[len(core):]
     new = list(words.difference(parts).union(*parts.values()).difference(known))
-    for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-        known[word] = array("I", found.ids).tobytes()
+    found = tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
+    for word, encoded in zip(new, found):
+        known[word] = array("I", encoded.ids).tobytes()
     for word, (core, ending) in parts.items():
         known[word] = known[core] + known[ending]
 
@@ -81,8 +82,8 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int) -> Dat
         tokenizer.no_padding()
         known = _encoded.setdefault(tokenizer_path, {})
         for part in slices(batches):
-            split = [plain_case(t or "").replace("\n", " ").split(" ")
-                     for t in part.column("text").to_pylist()]
+            split = [plain_case(t or b"").replace(b"\n", b" ").split(b" ")
+                     for t in part.column("text").cast(pa.large_binary()).to_pylist()]
             new = set().union(*split).difference(known)
             if len(known) + len(new) > CACHED_WORDS:
                 known.clear()
