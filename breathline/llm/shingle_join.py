@@ -1,8 +1,10 @@
 """Exact Jaccard self-join of documents on distinct word shingles.
 
-Documents with equal sets form one class. Two sets as similar as asked must share
-an entry among the first (rarest) fifth of both, so classes that share such an
-entry, directly or through others, form a block. Within a block the overlaps of
+Documents with equal sets form one class. Of each set only the first entries, in an
+order that puts frequent shingles last, take part in the search: with a similarity
+of t, 1 - t + SPARE of a set must hold at least t * SPARE entries of any similar
+set. Classes with fewer repeated entries leave; the others form a block where they
+share an entry, directly or through others. Within a block the overlaps of
 all sets are one sparse product of the document by shingle incidence with its
 transpose, added up a band of columns at a time; sets that can no longer reach
 the overlap that their size demands leave the product early. Only links that join
@@ -25,12 +27,19 @@ from breathline.session import fresh_dir
 
 SHINGLE_WORDS = 5
 PERCENT = 80
+SPARE = 10              # per cent of a set that is searched beyond the least that finds a link
 FREQUENT = 100_000      # entries of the table that puts frequent shingles last
 COUNTED_AT_ONCE = 4_000_000
+PRUNINGS = 2
 BLOCK = 1_024           # sets on each side of one product
 COLUMNS = 4_096         # shingles of one band
 
 
+def ceil_percent(percent: int, n: int, whole: int = 100) -> int:
+    """So many parts of n, rounded up."""
+    return -(-percent * n // whole)
+
+
 def distinct_shingles(texts: pa.Array, k: int) -> list[np.ndarray]:
     """Sorted distinct shingle hashes of each text."""
     shingles, first = shingles_of(words_of(texts, lower=True), k)
@@ -71,7 +80,10 @@ def frequent_shingles(docs: DataFrame, k: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def shingle_digests(docs: DataFrame, k: int, percent: int) -> DataFrame:
-    """Per document: n_shingles, set_key (null without words) and its rarest shingles."""
+    """Per document: n_shingles, set_key (null without words) and its rarest shingles.
+
+    A similar set has at least `needed` of these among its own.
+    """
     hashes, counts = frequent_shingles(docs, k)
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,7 +94,7 @@ def shingle_digests(docs: DataFrame, k: int, percent: int) -> DataFrame:
                                                 .view(np.int64)[0]) for s in sets]
             rarest = []
             for s in sets:
-                keep = len(s) - -(-percent * len(s) // 100) + 1 if len(s) else 0
+                keep = len(s) - ceil_percent(percent, len(s)) + ceil_percent(SPARE, len(s))
                 if keep and len(hashes):
                     at = np.minimum(np.searchsorted(hashes, s), len(hashes) - 1)
                     s = s[np.argsort(np.where(hashes[at] == s, counts[at], 0), kind="stable")]
@@ -91,11 +103,26 @@ def shingle_digests(docs: DataFrame, k: int, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
                  pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
-                                          pa.array(np.concatenate(rarest).view(np.int64)))],
-                names=["doc_id", "n_shingles", "set_key", "rarest"])
+                                          pa.array(np.concatenate(rarest).view(np.int64))),
+                 pa.array([ceil_percent(SPARE * percent, n, 10_000) for n in sizes], pa.int64())],
+                names=["doc_id", "n_shingles", "set_key", "rarest", "needed"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        digest, "doc_id long, n_shingles long, set_key long, rarest array<long>")
+        digest, "doc_id long, n_shingles long, set_key long, rarest array<long>, needed long")
+
+
+def repeated_entries(entries: DataFrame) -> DataFrame:
+    """Entries that several classes have, of classes with as many of them as a link needs.
+
+    Adds `first`, the smallest class with the entry.
+    """
+    shared = (entries.groupBy("shingle")
+              .agg(F.min("set_key").alias("first"), F.max("set_key").alias("last"))
+              .where("first != last").select("shingle", "first"))
+    found = (entries.select("shingle", "set_key", "needed").join(shared, "shingle").distinct())
+    enough = (found.groupBy("set_key").agg(F.count("*").alias("n"), F.first("needed").alias("least"))
+              .where("n >= least").select("set_key"))
+    return found.join(enough, "set_key")
 
 
 def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -115,7 +142,7 @@ def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     alive = np.arange(n)
     for start in range(0, int(shared.sum()), COLUMNS):
         a, b = np.searchsorted(column, [start, start + COLUMNS])
-        band = np.zeros((n, COLUMNS), dtype=np.float32)
+        band = np.zeros((n, min(COLUMNS, int(shared.sum()) - start)), dtype=np.float32)
         band[row[a:b], column[a:b] - start] = 1
         left = left - np.bincount(row[a:b], minlength=n)
         overlap[np.ix_(alive, alive)] += band[alive] @ band[alive].T
@@ -181,12 +208,10 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, k: int = SHINGLE_WOR
     shingle_digests(docs, k, percent).write.parquet(folder)
     digests = spark.read.parquet(folder)
 
-    entries = digests.select(F.explode("rarest").alias("shingle"), "set_key")
-    shared = (entries.groupBy("shingle")
-              .agg(F.min("set_key").alias("first"), F.max("set_key").alias("last"))
-              .where("first != last").select("shingle", "first"))
-    blocks = connected_components(
-        entries.join(shared, "shingle").select("set_key", "first"), "set_key", "first")
+    entries = digests.select(F.explode("rarest").alias("shingle"), "set_key", "needed")
+    for _ in range(PRUNINGS):
+        entries = repeated_entries(entries).checkpoint()
+    blocks = connected_components(entries.select("set_key", "first"), "set_key", "first")
     blocks = blocks.select(F.col("node").alias("set_key"), F.col("component").alias("block"))
     classes = digests.where("set_key is not null").groupBy("set_key").agg(
         F.min(F.coalesce("doc_id", F.lit(-(1 << 63)))).alias("first_id"))
