@@ -237,10 +237,10 @@ def covered(spans: list[dict], window: int, size: int) -> list[tuple[int, int]]:
     return [(a, min(b, size)) for a, b in out]
 
 
-def with_repeats_cut(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """The documents without the bytes of repeated windows, which may cut a character.
+def with_repeats_cut(docs: DataFrame, window: int = WINDOW, as_text: bool = False) -> DataFrame:
+    """The documents without the bytes of repeated windows.
 
-    Adds kept (binary), n_bytes, n_removed and n_spans; existing columns of those
+    Adds kept (binary; with as_text a string without characters cut in two), n_bytes, n_removed and n_spans; existing columns of those
     names and row_key are replaced, and text is dropped. Every byte in a string of
     `window` bytes that starts anywhere else too, in the same document or another,
     goes; repeats are judged on the input. Null texts count as empty, texts shorter
@@ -264,12 +264,14 @@ def with_repeats_cut(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 removed.append(size - len(kept[-1]))
                 count.append(len(ranges))
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in others), pa.array(kept, pa.binary()),
+                [*(batch.column(c) for c in others),
+                 pa.array([k.decode("utf-8", "ignore") for k in kept]) if as_text
+                 else pa.array(kept, pa.binary()),
                  batch.column("n_bytes"), pa.array(removed, pa.int64()), pa.array(count, pa.int64())],
                 names=[*others, "kept", "n_bytes", "n_removed", "n_spans"])
 
     return joined.mapInArrow(
-        cut, kinds + ", kept binary, n_bytes long, n_removed long, n_spans long")
+        cut, f"{kinds}, kept {'string' if as_text else 'binary'}, n_bytes long, n_removed long, n_spans long")
 
 
 def document_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
