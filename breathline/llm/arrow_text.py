@@ -16,8 +16,8 @@ import pyarrow as pa
 SLICE_BYTES = 1 << 20
 
 _U = np.uint64
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
 _BYTE_VALUES = np.random.Generator(np.random.PCG64(20240229)).integers(
     1, 1 << 63, size=256, dtype=np.uint64)
 _IS_SPACE = np.zeros(256, dtype=bool)
@@ -77,13 +77,13 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
 def prefix_hashes(data: np.ndarray) -> np.ndarray:
     """Prefix sums from which range_hashes() takes the hash of any byte range."""
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * powers(_BASE, len(data)), out=sums[1:])
+    np.cumsum(_BYTE_VALUES[data] * powers(BASE, len(data)), out=sums[1:])
     return sums
 
 
 def range_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Unmixed hash of the bytes start..end-1, the same wherever the bytes stand."""
-    return (sums[end] - sums[start]) * powers(_INVERSE, len(sums))[start]
+    return (sums[end] - sums[start]) * powers(INVERSE, len(sums))[start]
 
 
 @dataclass
@@ -120,7 +120,7 @@ def sequence_hashes(hashes: np.ndarray, k: int) -> np.ndarray:
         return np.zeros(0, dtype=np.uint64)
     total = np.zeros(n, dtype=np.uint64)
     for i in range(k):
-        total *= _U(_BASE)
+        total *= _U(BASE)
         total += hashes[i:i + n]
     return mix(total)
 

@@ -12,7 +12,6 @@ neighbours in the resulting order.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from breathline.llm.anchors import anchor_runs
-from breathline.llm.arrow_text import (_INVERSE, mix, powers, prefix_hashes, range_hashes, slices,
+from breathline.llm.arrow_text import (INVERSE, mix, powers, prefix_hashes, range_hashes, slices,
                                        text_bytes)
 from breathline.session import fresh_dir
 
@@ -126,7 +125,7 @@ def window_runs(docs: DataFrame, window: int) -> DataFrame:
             if len(data) < window:
                 continue
             sums = prefix_hashes(data)
-            grams = (sums[gram:] - sums[:-gram]) * powers(_INVERSE, len(sums))[:len(data) - gram + 1]
+            grams = (sums[gram:] - sums[:-gram]) * powers(INVERSE, len(sums))[:len(data) - gram + 1]
             text, start, last, anchor = anchor_runs(grams, gram, window, first)
             shape = ((anchor - start) << 20 | (last - start)).astype(np.uint64)
             context = mix(range_hashes(sums, start, last + window) ^ mix(shape))
