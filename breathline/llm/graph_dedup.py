@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from breathline.llm.anchors import anchor_runs
 from breathline.llm.arrow_text import BASE, INVERSE, mix, powers, sequence_hashes, slices, words_of
 from breathline.llm.components import connected_components
-from breathline.llm.suffix_dedup import covered, unpacked, with_packed_text
+from breathline.llm.packed_text import unpacked, with_packed_text
+from breathline.llm.suffix_dedup import covered
 from breathline.session import fresh_dir
 
 WINDOW = 50

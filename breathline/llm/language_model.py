@@ -70,11 +70,11 @@ def unpacked(data: bytes, n: int, kind: type) -> np.ndarray:
 
 
 def pair_keys(keys: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """56-bit key of each token with the one before it; a text's first follows a text end."""
+    """48-bit key of each token with the one before it; a text's first follows a text end."""
     before = np.empty_like(keys)
     before[1:] = keys[:-1]
     before[first] = END_KEY
-    return mix(before * np.uint64(BASE) + keys) >> np.uint64(8)
+    return mix(before * np.uint64(BASE) + keys) >> np.uint64(16)
 
 
 def coded_parts(docs: DataFrame, bucket_bits: int) -> DataFrame:
@@ -133,7 +133,7 @@ def coded_parts(docs: DataFrame, bucket_bits: int) -> DataFrame:
             count = 2 * np.bincount(inverse, ~kept_out, minlength=len(pairs)).astype(np.uint32)
             count[inverse[kept_out]] |= 1
             cuts = np.searchsorted(pairs, np.arange((1 << bucket_bits) + 1, dtype=np.uint64)
-                                   << np.uint64(56 - bucket_bits))
+                                   << np.uint64(48 - bucket_bits))
             n = len(cuts) - 1
             yield pa.RecordBatch.from_arrays([
                 kind(PAIRS, n), pa.array(np.full(n, part)), none(pa.int64(), n), none(pa.bool_(), n),
@@ -391,15 +391,15 @@ def score_texts(docs: DataFrame, held_out) -> DataFrame:
             p = sum(sweeps[i].of_words(keys, n, batch.column("word"), sweeps[i - 1])[1]
                     for i in range(SWEEPS - KEPT_SWEEPS, SWEEPS)) / KEPT_SWEEPS
             yield pa.RecordBatch.from_arrays(
-                [batch.column("key"), batch.column("n"), pa.array(np.log10(p))],
+                [batch.column("key"), batch.column("n"), pa.array(np.log10(p).astype(np.float32))],
                 names=["key", "total", "log_p"])
 
-    rated = words.select("key", "n", "word").mapInArrow(rate, "key long, total long, log_p double")
+    rated = words.select("key", "n", "word").mapInArrow(rate, "key long, total long, log_p float")
     wanted = vocabularies.select("part", "local", "key").join(rated, "key").select(
         "part", "local", "key", "total", "log_p", F.lit(None).cast("binary").alias("ids"),
         F.lit(None).cast("binary").alias("word"))
     wanted = wanted.union(pair_counts(pairs).select(
-        "part", F.lit(0).alias("local"), F.lit(0).cast("long"), "n", F.lit(None).cast("double"),
+        "part", F.lit(0).alias("local"), F.lit(0).cast("long"), "n", F.lit(None).cast("float"),
         "ids", "word"))
 
     # no nulls among the keys: pandas would turn them into floating point
@@ -407,7 +407,7 @@ def score_texts(docs: DataFrame, held_out) -> DataFrame:
         words, told = known[known["ids"].isna()], known[known["ids"].notna()]
         place = words["local"].to_numpy(np.int64)
         total, p, keys = np.zeros(len(place)), np.zeros(len(place)), np.zeros(len(place), np.uint64)
-        total[place], p[place] = words["total"], 10 ** words["log_p"]
+        total[place], p[place] = words["total"], 10 ** words["log_p"].astype(float)
         keys[place] = words["key"].to_numpy(np.int64).view(np.uint64)
         base = np.log10((total + 1) / (tokens + distinct + 1))
         told = told.sort_values("total")

@@ -23,14 +23,16 @@ from pyspark.sql import functions as F
 
 from breathline.llm.arrow_text import mix, shingles_of, slices, words_of
 from breathline.llm.components import connected_components
+from breathline.llm.packed_text import with_packed_text, with_plain_text
 from breathline.session import fresh_dir
 
 SHINGLE_WORDS = 5
 PERCENT = 80
-SPARE = 10              # per cent of a set that is searched beyond the least that finds a link
+SPARE = 5               # per cent of a set that is searched beyond the least that finds a link
 FREQUENT = 100_000      # entries of the table that puts frequent shingles last
 COUNTED_AT_ONCE = 4_000_000
 PRUNINGS = 2
+LAST_ID = (1 << 63) - 1  # stands for a missing id
 BLOCK = 1_024           # sets on each side of one product
 COLUMNS = 4_096         # shingles of one band
 
@@ -200,7 +202,8 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, k: int = SHINGLE_WOR
     Columns: doc_id, n_shingles and component_id, the smallest doc_id that is
     reachable over links. Letters A-Z are lower-cased. A text of fewer than k words
     is one shingle; null texts and texts without words have none and link with
-    nothing. Rows with one doc_id are separate documents. Other columns are
+    nothing. Rows with one doc_id are separate documents; a null id is never a
+    component. Other columns are
     ignored; an empty table gives an empty result.
     """
     spark = docs.sparkSession
@@ -214,10 +217,10 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, k: int = SHINGLE_WOR
     blocks = connected_components(entries.select("set_key", "first"), "set_key", "first")
     blocks = blocks.select(F.col("node").alias("set_key"), F.col("component").alias("block"))
     classes = digests.where("set_key is not null").groupBy("set_key").agg(
-        F.min(F.coalesce("doc_id", F.lit(-(1 << 63)))).alias("first_id"))
+        F.min(F.coalesce("doc_id", F.lit(LAST_ID))).alias("first_id"))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(map(with_plain_text, batches)):
             sets = distinct_shingles(part.column("text"), k)
             keys = pa.array([int(mix(s.sum(keepdims=True) + np.uint64(len(s))).view(np.int64)[0])
                              if len(s) else None for s in sets], pa.int64())
@@ -227,8 +230,9 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, k: int = SHINGLE_WOR
                 names=["block", "set_key", "found_key", "shingles"])
 
     folder = fresh_dir(spark, "shingle-sets")
-    (docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("first_id"), "text")
-     .join(blocks.join(classes, "set_key"), "first_id").select("block", "set_key", "text")
+    (with_packed_text(docs.select(
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("first_id"), "text"))
+     .join(blocks.join(classes, "set_key"), "first_id").select("block", "set_key", "text", "n_bytes")
      .mapInArrow(gather, "block long, set_key long, found_key long, shingles binary")
      .where("set_key = found_key").dropDuplicates(["set_key"]).drop("found_key").write.parquet(folder))
     links = block_links(spark.read.parquet(folder), percent)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from breathline.llm.anchors import anchor_runs
 from breathline.llm.arrow_text import (INVERSE, mix, powers, prefix_hashes, range_hashes, slices,
                                        text_bytes)
+from breathline.llm.packed_text import unpacked, with_packed_text
 from breathline.session import fresh_dir
 
 WINDOW = 200
@@ -139,27 +140,6 @@ def window_runs(docs: DataFrame, window: int) -> DataFrame:
     return docs.mapInArrow(runs, "anchor long, context long, row_key long, start int, starts int")
 
 
-def with_packed_text(docs: DataFrame) -> DataFrame:
-    """The documents with their text compressed, to be moved at less cost."""
-
-    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = pa.Codec("zstd", compression_level=1)
-        for part in slices(batches):
-            texts = part.column("text").cast(pa.binary()).to_pylist()
-            at = part.schema.get_field_index("text")
-            packed = pa.array([codec.compress(t or b"", asbytes=True) for t in texts], pa.binary())
-            size = pa.array([len(t or b"") for t in texts], pa.int64())
-            yield part.set_column(at, "text", packed).append_column("n_bytes", size)
-
-    kinds = ", ".join(f"{c} {'binary' if c == 'text' else t}" for c, t in docs.dtypes)
-    return docs.mapInArrow(compress, kinds + ", n_bytes long")
-
-
-def unpacked(packed: bytes, n_bytes: int) -> bytes:
-    """Text of with_packed_text()."""
-    return pa.decompress(packed, decompressed_size=n_bytes, codec="zstd", asbytes=True) if n_bytes else b""
-
-
 def settle(docs: DataFrame, unclear: DataFrame, window: int) -> DataFrame:
     """Repeated starts within unclear contexts: anchor, context, first and last place.
 
