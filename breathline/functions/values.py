@@ -98,7 +98,11 @@ def csv_number(value: Column | str) -> Column:
     decimal form (``12.5``), never in scientific notation.
     """
     v = _col(value)
-    plain = v.try_cast("decimal(38,10)").cast("string")
+    # the shortest form has at most 17 digits, so these scales hold all of them
+    plain = (F.when(F.abs(v) < 1e-3, v.try_cast("decimal(38,36)"))
+             .otherwise(F.lit(None))).cast("string")
+    plain = F.coalesce(plain, v.try_cast("decimal(38,20)").cast("string"),
+                       v.try_cast("decimal(38,0)").cast("string"))
     trimmed = F.regexp_replace(F.regexp_replace(plain, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
     return (F.when(v.isNull(), F.lit(""))
             .when(plain.isNotNull(), trimmed)

@@ -42,15 +42,16 @@ def chosen_measurements(measurements: DataFrame, slots: DataFrame,
     return valid.join(stream_dimension(slots), "stream_id")
 
 
-def align_slots(tagged: DataFrame, key: Column | str = "time", key_name: str = "time") -> DataFrame:
-    """Wide rows: one per (station, key), slot1..slot6 = latest-arriving value per slot.
+def align_slots(tagged: DataFrame, key: Column | str = "time", key_name: str = "time",
+                slots: int = SLOTS) -> DataFrame:
+    """Wide rows: one per (station, key), slot1..slot<slots> = latest-arriving value per slot.
 
     ``tagged`` has station, slot, value and the arrival columns.
     """
     k = F.col(key) if isinstance(key, str) else key
     order = arrival_order()
     aggs = [F.max_by(F.col("value"), F.when(F.col("slot") == i, order)).alias(f"slot{i}")
-            for i in range(1, SLOTS + 1)]
+            for i in range(1, slots + 1)]
     return tagged.groupBy(F.col("station"), k.alias(key_name)).agg(*aggs)
 
 

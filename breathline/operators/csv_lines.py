@@ -55,6 +55,20 @@ def is_data_line() -> Column:
             & (F.size("fields") == F.col("header_fields")))
 
 
+def written_times(lines: DataFrame) -> DataFrame:
+    """Times that a file already holds, as an append must see them: file_name, ts_text, timestamp.
+
+    Every line after the nine header lines counts, cut-off ones too; timestamp is
+    null where the text is incomplete.
+    """
+    third = F.get(split_line(F.col("line")), 2)
+    complete = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.000$"
+    return (lines.where(F.col("line_no") > 9).select("file_name", third.alias("ts_text"))
+            .where((F.col("ts_text") != "") & (F.col("ts_text") != "Timestamp")).distinct()
+            .withColumn("timestamp", F.when(F.col("ts_text").rlike(complete), F.try_to_timestamp(
+                F.col("ts_text"), F.lit(CSV_TIME_FORMAT)))))
+
+
 def data_rows(lines: DataFrame) -> DataFrame:
     """Typed data lines: ObjectID, session name, UTC timestamp, coordinates and values."""
     p = parsed_lines(lines).where(is_data_line())

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from breathline.functions.values import csv_second_text, export_file_name, normalized_title
 from breathline.operators import csv_lines as C
-from breathline.operators.align import SLOTS, align_slots
+from breathline.operators.align import align_slots
 from breathline.operators.sessions import latest_documents
 from breathline.operators.sequence import number_rows
 from breathline.plans import station_sql
 from breathline.plans.context import StationInputs, now_literal
 from breathline.session import fresh_dir
-from breathline.sinks.tables import path_exists
+from breathline.sinks.tables import path_exists, written
 from pyspark.sql import types as T
 
 from breathline.sources.files import read_export_files
@@ -86,10 +86,17 @@ def csv_export_header(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.header_lines(files)
 
 
+def most_streams(files: DataFrame) -> int:
+    """Largest number of streams (n) of any chosen document."""
+    return files.agg(F.max("n")).first()[0] or 1
+
+
 def export_rows(inputs: StationInputs, lines: DataFrame, now) -> DataFrame:
     """New export rows of every chosen session: whole seconds after the file's resume point."""
     files = chosen_files(inputs).where(F.exists("streams", lambda s: s.stream_id.isNotNull()))
-    hw = high_water(lines).select("file_name", "last_ts", "distinct_ts")
+    seen = C.written_times(lines)
+    hw = seen.groupBy("file_name").agg(F.max("timestamp").alias("last_ts"),
+                                       F.count("*").alias("distinct_ts"))
     now_col = now_literal(now)
     plan = (files.join(hw, "file_name", "left")
             .select("station", "file_name", "title", "latitude", "longitude",
@@ -101,13 +108,13 @@ def export_rows(inputs: StationInputs, lines: DataFrame, now) -> DataFrame:
                     F.coalesce("distinct_ts", F.lit(0)).alias("distinct_ts")))
     m = (inputs.measurements().join(plan.select("station", "resume", "stop"), "station")
          .where((F.col("time") >= F.unix_millis("resume")) & (F.col("time") <= F.unix_millis("stop"))))
-    aligned = align_slots(m, F.timestamp_seconds(F.floor(F.col("time") / 1000)), "second")
+    most = most_streams(plan)
+    aligned = align_slots(m, F.timestamp_seconds(F.floor(F.col("time") / 1000)), "second", most)
     rows = (aligned.join(plan, "station")
             .withColumn("ts_text", csv_second_text("second")))
-    seen = C.data_rows(lines).select("file_name", "ts_text").distinct()
-    fresh = rows.join(seen, ["file_name", "ts_text"], "left_anti")
+    fresh = rows.join(seen.select("file_name", "ts_text"), ["file_name", "ts_text"], "left_anti")
     numbered = number_rows(fresh, ["file_name"], ["second"], F.to_date("second"), "seq")
-    slots = F.array(*[F.col(f"slot{i}") for i in range(1, SLOTS + 1)])
+    slots = F.array(*[F.col(f"slot{i}") for i in range(1, most + 1)])
     values = F.transform(F.sequence(F.lit(1), F.col("n")), lambda i: F.get(slots, i - 1))
     return numbered.select(
         "file_name", (F.col("distinct_ts") + F.col("seq")).alias("object_id"),
@@ -130,8 +137,8 @@ class ExportStore:
         self.path = root.rstrip("/") + "/export_lines"
 
     def seed(self, lines: DataFrame) -> None:
-        if not path_exists(self.spark, self.path):
-            self.append(lines)
+        if not written(self.spark, self.path):
+            self.append(lines, mode="overwrite")
 
     def lines(self) -> DataFrame:
         if not path_exists(self.spark, self.path):
@@ -139,12 +146,12 @@ class ExportStore:
         return (self.spark.read.schema(STORED_LINES).parquet(self.path)
                 .select("file_name", "line_no", "line"))
 
-    def append(self, lines: DataFrame) -> None:
+    def append(self, lines: DataFrame, mode: str = "append") -> None:
         """Add lines as new part files of their files' partitions; existing lines stay."""
         keyed = lines.select("file_name", "line_no", "line",
                              F.xxhash64("file_name").alias("file_key"))
         (keyed.repartition("file_key")
-         .write.mode("append").partitionBy("file_key").parquet(self.path))
+         .write.mode(mode).option("partitionOverwriteMode", "static").partitionBy("file_key").parquet(self.path))
 
     def render_files(self, out_dir: str) -> None:
         """Write each file's lines in order as CSV text with CRLF line ends.
@@ -328,8 +335,11 @@ newf AS (SELECT * FROM files WHERE file_name NOT IN (SELECT file_name FROM expor
 SELECT file_name, CAST(line_no AS INTEGER) AS line_no, line FROM ({_header_select('newf')})"""
 
 STATION_CSV_EXPORT_SQL = f"""WITH {station_sql.SESSION_CTES}, {_LINES_CTES},
-hw AS (SELECT file_name, max(ts) AS last_ts, count(DISTINCT ts_text) AS distinct_ts
-       FROM d GROUP BY file_name),
+e AS (SELECT DISTINCT file_name, f[3] AS ts_text,
+             CASE WHEN regexp_full_match(f[3], '\\d{{4}}-\\d\\d-\\d\\dT\\d\\d:\\d\\d:\\d\\d\\.000')
+                  THEN try_strptime(f[3], '%Y-%m-%dT%H:%M:%S.%g') END AS ts
+      FROM l WHERE line_no > 9 AND f[3] <> '' AND f[3] <> 'Timestamp'),
+hw AS (SELECT file_name, max(ts) AS last_ts, count(*) AS distinct_ts FROM e GROUP BY file_name),
 files AS (
   SELECT c.station, c.sensor_id, c.sensor_id || '_' || {station_sql.title('c.title', True)}
            || '.csv' AS file_name,
@@ -353,7 +363,7 @@ r AS (SELECT pl.file_name, pl.session_name, pl.latitude, pl.longitude, pl.n, pl.
              al.*, strftime(make_timestamp(al.sec * 1000000), '%Y-%m-%dT%H:%M:%S.000') AS ts_text
       FROM al JOIN pl USING (station)),
 fresh AS (SELECT * FROM r WHERE NOT EXISTS (
-            SELECT 1 FROM d WHERE d.file_name = r.file_name AND d.ts_text = r.ts_text))
+            SELECT 1 FROM e WHERE e.file_name = r.file_name AND e.ts_text = r.ts_text))
 SELECT file_name,
        distinct_ts + row_number() OVER (PARTITION BY file_name ORDER BY sec) AS object_id,
        session_name, ts_text AS timestamp, coalesce(latitude, '') AS latitude,

@@ -25,6 +25,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def written(spark: SparkSession, path: str) -> bool:
+    """Whether a write to this folder was ever completed; a stopped first write doesn't count."""
+    return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
+
+
+def _mark_written(spark: SparkSession, path: str) -> None:
+    """Leave the marker that Spark omits when it overwrites single partitions."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(p, True).close()
+
+
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str],
                       mode: str = "overwrite", sort_cols: list[str] | None = None) -> None:
     """Write a table, clustering rows by partition so each partition gets few files.
@@ -35,7 +46,10 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str],
     clustered = df.repartition(*[F.col(c) for c in partition_cols])
     if sort_cols:
         clustered = clustered.sortWithinPartitions(*partition_cols, *sort_cols)
-    clustered.write.mode(mode).partitionBy(*partition_cols).parquet(path)
+    # Set on the writer: a session's default mode would delete all other partitions.
+    (clustered.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_cols).parquet(path))
+    _mark_written(df.sparkSession, path)
 
 
 def upsert_partitions(spark: SparkSession, path: str, batch: DataFrame, partition_cols: list[str],
