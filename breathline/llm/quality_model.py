@@ -211,9 +211,9 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) ->
                 [part.column("label"), *map(pa.array, x.T)], names=["label", *FEATURES])
 
     sample = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-              .select("label", "text").limit(2 * max_rows)
+              .select("label", "text")
               .mapInArrow(measure, "label double, " + ", ".join(f"{f} double" for f in FEATURES))
-              .toPandas())
+              .toPandas())  # some numbers for each of max_rows ids
     sample = sample.sort_values(list(sample.columns))  # the same model for any order of rows
     return fit(sample[list(FEATURES)].to_numpy(float), sample["label"].to_numpy(float))
 
