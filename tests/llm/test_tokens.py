@@ -72,10 +72,8 @@ def test_packing_keeps_every_token(table, corpus, texts):
 
 @pytest.mark.parametrize("rule", ["norm", "dot"])
 def test_best_fit_respects_every_capacity(rule):
-    lengths = np.random.default_rng(0).integers(1, 100, 500)
-    sequence, offset = packing.best_fit(lengths, (100, 4, 6000), rule=rule) if lengths.max() ** 2 <= 6000 \
-        else packing.best_fit(np.minimum(lengths, 77), (100, 4, 6000), rule=rule)
-    lengths = np.minimum(lengths, 77)
+    lengths = np.random.default_rng(0).integers(1, 78, 500)
+    sequence, _ = packing.best_fit(lengths, (100, 4, 6000), rule=rule)
     assert np.bincount(sequence, lengths).max() <= 100
     assert np.bincount(sequence).max() <= 4
     assert np.bincount(sequence, lengths ** 2).max() <= 6000
