@@ -4,8 +4,9 @@ Whether a string of WINDOW bytes occurs elsewhere shows in a suffix array: equal
 prefixes are neighbours. Sorting all suffixes of a corpus would move many times its
 size, so they are first dealt out: equal windows share an anchor (see anchors.py),
 and windows with different anchors need no comparison. Runs of windows whose whole
-surroundings occur twice are settled by counting. What is left, where a repeat
-begins or ends, is sorted in groups by a difference-cover algorithm: name the
+surroundings occur twice are settled by counting. Two equal windows also agree on one
+long side of their anchor; a run that shares neither side with another has no repeat.
+What is left, where a repeat begins or ends, is sorted in groups by a difference-cover algorithm: name the
 sampled triples, recurse on the names, merge in the remaining suffixes, and compare
 neighbours in the resulting order.
 """
@@ -117,10 +118,16 @@ def true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def window_runs(docs: DataFrame, window: int) -> DataFrame:
-    """Runs of windows with one anchor, of every text. docs: row_key, text."""
+    """Runs of windows with one anchor, of every text. docs: row_key, text.
+
+    left and right are hashes of the anchor with the bytes before and after it that make
+    up half of a window's rest; null where no window of the run reaches so far. Equal
+    windows lie equally around their anchors, so they share one of the two.
+    """
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gram = min(GRAM, window)
+        half = -(-(window - gram) // 2)
         for part in slices(batches):
             data, first = text_bytes(part.column("text"))
             if len(data) < window:
@@ -130,14 +137,28 @@ def window_runs(docs: DataFrame, window: int) -> DataFrame:
             text, start, last, anchor = anchor_runs(grams, gram, window, first)
             shape = ((anchor - start) << 20 | (last - start)).astype(np.uint64)
             context = mix(range_hashes(sums, start, last + window) ^ mix(shape))
+            before, after = anchor - half < start, anchor + gram + half > last + window
+            left = range_hashes(sums, np.where(before, anchor, anchor - half), anchor + gram)
+            right = range_hashes(sums, anchor, np.where(after, anchor, anchor + half) + gram)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(mix(grams[anchor]).view(np.int64)), pa.array(context.view(np.int64)),
                  part.column("row_key").take(pa.array(text)),
                  pa.array((start - first[text]).astype(np.int32)),
-                 pa.array((last - start + 1).astype(np.int32))],
-                names=["anchor", "context", "row_key", "start", "starts"])
+                 pa.array((last - start + 1).astype(np.int32)),
+                 pa.array(mix(left).astype(np.uint32).view(np.int32), mask=before),
+                 pa.array(mix(~right).astype(np.uint32).view(np.int32), mask=after)],
+                names=["anchor", "context", "row_key", "start", "starts", "left", "right"])
+
+    return docs.mapInArrow(runs, "anchor long, context long, row_key long, start int, starts int, "
+                                 "left int, right int")
+
 
-    return docs.mapInArrow(runs, "anchor long, context long, row_key long, start int, starts int")
+def possible_repeats(contexts: DataFrame) -> DataFrame:
+    """The contexts that share their left or right side with another of the same anchor."""
+    sides = contexts.withColumn("side", F.explode(F.array("left", "right"))).where("side is not null")
+    shared = sides.groupBy("anchor", "side").agg(F.count("*").alias("n")).where("n > 1")
+    return (sides.join(shared, ["anchor", "side"], "left_semi")
+            .select("anchor", "context", "row_key", "start", "starts").distinct())
 
 
 def settle(docs: DataFrame, unclear: DataFrame, window: int) -> DataFrame:
@@ -194,9 +215,11 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     runs.join(marked, ["anchor", "context"]).write.parquet(folder)
     marked = spark.read.parquet(folder)
     unclear = (marked.where("kinds > 1").groupBy("anchor", "context")
-               .agg(F.min(F.struct("row_key", "start", "starts")).alias("p"))
+               .agg(F.min(F.struct("row_key", "start", "starts", "left", "right")).alias("p"))
                .select("anchor", "context", "p.*"))
-    found = settle(with_packed_text(docs), unclear, window)
+    folder = fresh_dir(spark, "unclear-runs")
+    possible_repeats(unclear).write.parquet(folder)
+    found = settle(with_packed_text(docs), spark.read.parquet(folder), window)
     spans = marked.where("n > 1").select(
         "row_key", F.col("start").cast("long").alias("first"),
         (F.col("start") + F.col("starts") - 1).cast("long").alias("last"))
