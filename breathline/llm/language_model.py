@@ -1,19 +1,22 @@
 """Hierarchical Pitman-Yor language model over the words of a corpus.
 
-Each word is a context with a restaurant for the words that follow it. These share a
-parent, which seats every training token; its new tables order their word from a
+Each word is a context with a restaurant for the words that follow it. Their tables
+are the customers of a parent they share; its new tables order their word from a
 spelling model, in which each context of up to three letters is a restaurant that
 shares its parent, the context without its first letter, with others. Seating is
-sampled by Gibbs sweeps: given the rest, each word's (and each letter's) number of
+sampled by Gibbs sweeps: given the rest, each pair's, word's and letter's number of
 tables is drawn anew. A word's probability is the mean over the kept sweeps.
 
 Counts of words and pairs grow with the corpus and never leave Spark. Documents are
 coded once in parts of bounded size with a vocabulary of their own, and it is these
 vocabularies, not the tokens, that are joined with the counts. Of the pairs, sorted
-and packed hashes travel, and only what a part can't know itself comes back. The
-restaurants of pairs have no discount, and a strength in proportion to their
-customers, so their seating needs no sampling. The letter counts are small and
-bounded: contexts are made of 64 kinds of letters.
+and packed hashes travel, and their counts come back in the same order. A pair that
+occurs once always has one table, so only the others are rows that are seated anew.
+Contexts differ in how predictable they are: each has a discount of its own, from how
+many of its words it has seen again.
+Draws depend on the pair and the sweep alone, so a part repeats them to score its
+texts. The letter counts are small and bounded: contexts are made of 64 kinds of
+letters.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from breathline.llm.arrow_text import BASE, mix, slices, words_of
@@ -35,10 +38,9 @@ PART_TOKENS = 4_000_000
 BUCKET_DOCUMENTS = 8_000  # word pairs of about so many documents are counted together
 SWEEPS = 4
 KEPT_SWEEPS = 2
-STRENGTH = 1.0      # concentration of every restaurant
-PARENT_SHARE = 0.85 # what a word's restaurant leaves to the shared parent
-ORDER = 3           # letters of context
-END = 256           # the letter after a word's last one
+STRENGTH = 1.0  # concentration of every restaurant
+ORDER = 3       # letters of context
+END = 256       # the letter after a word's last one
 LETTERS = 257
 TEXT_END = b"\n"    # the token after a text's last word; no word can be this
 
@@ -51,7 +53,7 @@ _KIND[48:58] = 27
 _KIND[97:123] = np.arange(1, 27)
 _KIND[END] = 0
 
-TEXT, WORD, PAIRS = range(3)
+TEXT, WORD, PAIRS, LINKS = range(4)
 CODED = ("kind int, part long, doc_id long, held_out boolean, ids binary, key long, local int, n long, "
          "word binary")
 
@@ -69,22 +71,30 @@ def unpacked(data: bytes, n: int, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(places, np.uint8).reshape(size, n).T).view(kind).ravel()
 
 
-def pair_keys(keys: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """48-bit key of each token with the one before it; a text's first follows a text end."""
-    before = np.empty_like(keys)
-    before[1:] = keys[:-1]
-    before[first] = END_KEY
+def pair_keys(before: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """48-bit key of each word with the one before it."""
     return mix(before * np.uint64(BASE) + keys) >> np.uint64(16)
 
 
+def linked(before: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Two places in a vocabulary as one number."""
+    return before.astype(np.uint64) << np.uint64(32) | ids.astype(np.uint64)
+
+
+def unlinked(links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of linked()."""
+    return (links >> np.uint64(32)).astype(np.int64), (links & np.uint64(0xFFFFFFFF)).astype(np.int64)
+
+
 def coded_parts(docs: DataFrame, bucket_bits: int) -> DataFrame:
     """Rows of texts, vocabularies and word pairs.
 
     A text has ids (places in its part's vocabulary) and n tokens; a word has its
     key, its place and its count n in training texts; n pairs whose keys start with
-    the same bits have their sorted keys and, in place of a word, twice their count
-    in training texts plus one if a held-out text has them. docs: doc_id, held_out,
-    text.
+    the same bits have their sorted keys and, in place of a word, their counts in
+    training texts. A part's links are all its n pairs as places in its vocabulary,
+    in order, with the keys of its words. A text's first word follows a text end.
+    docs: doc_id, held_out, text.
     """
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,10 +138,22 @@ def coded_parts(docs: DataFrame, bucket_bits: int) -> DataFrame:
                 none(pa.binary(), n), pa.array(keys.view(np.int64)), pa.array(local.astype(np.int32)),
                 pa.array(trained.astype(np.int64)), pa.array(words, pa.binary()),
             ], names=list(schema))
-            pairs, inverse = np.unique(pair_keys(keys[inverse], ends - tokens), return_inverse=True)
-            kept_out = np.repeat(np.concatenate([h[3] for h in held]), tokens)
-            count = 2 * np.bincount(inverse, ~kept_out, minlength=len(pairs)).astype(np.uint32)
-            count[inverse[kept_out]] |= 1
+            before = np.empty_like(ids)
+            before[1:] = ids[:-1]
+            before[ends - tokens] = local[np.searchsorted(keys, END_KEY)]
+            links, inverse = np.unique(linked(before, ids), return_inverse=True)
+            count = np.bincount(inverse, np.repeat(
+                np.concatenate([~h[3] for h in held]), tokens), minlength=len(links)).astype(np.uint32)
+            by_place = keys[order]
+            yield pa.RecordBatch.from_arrays([
+                kind(LINKS, 1), pa.array([part]), none(pa.int64(), 1), none(pa.bool_(), 1),
+                pa.array([packed(np.diff(links, prepend=np.uint64(0)))], pa.binary()), none(pa.int64(), 1),
+                pa.array([len(by_place)], pa.int32()), pa.array([len(links)]),
+                pa.array([packed(by_place)], pa.binary()),
+            ], names=list(schema))
+            pairs = pair_keys(*(by_place[at] for at in unlinked(links)))
+            sort = np.argsort(pairs, kind="stable")
+            pairs, count = pairs[sort], count[sort]
             cuts = np.searchsorted(pairs, np.arange((1 << bucket_bits) + 1, dtype=np.uint64)
                                    << np.uint64(48 - bucket_bits))
             n = len(cuts) - 1
@@ -162,27 +184,65 @@ def coded_parts(docs: DataFrame, bucket_bits: int) -> DataFrame:
 
 
 def pair_counts(pairs: DataFrame) -> DataFrame:
-    """Counts over all parts that a part can't know: part, n, ids (sorted keys) and word (counts).
+    """Counts over all parts, in the order of each row's pairs: part, local, n and word.
 
-    Left out are pairs that occur once in all training texts, in the part itself,
-    and in none of its held-out texts.
+    A count is doubled, plus one in the one part that is to seat the pair.
     """
 
     def add(rows: pd.DataFrame) -> pd.DataFrame:
         keys = [np.cumsum(unpacked(k, n, np.uint64), dtype=np.uint64) for k, n in zip(rows["ids"], rows["n"])]
         counts = [unpacked(c, n, np.uint32) for c, n in zip(rows["word"], rows["n"])]
-        _, inverse = np.unique(np.concatenate(keys), return_inverse=True)
-        total = np.bincount(inverse, np.concatenate(counts) >> 1)[inverse].astype(np.uint32)
-        out, at = [], 0
-        for part, key, count in zip(rows["part"], keys, counts):
-            own = total[at:at + len(key)]
-            at += len(key)
-            told = (own > 1) | (own == 1) & (count != 2)
-            out.append((part, int(told.sum()), packed(key[told]), packed(own[told])))
-        return pd.DataFrame(out, columns=["part", "n", "ids", "word"])
+        _, first, inverse = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+        total = 2 * np.bincount(inverse, np.concatenate(counts))[inverse].astype(np.uint32)
+        total[first] += 1
+        ends = np.cumsum(rows["n"].to_numpy())
+        return rows[["part", "local", "n"]].assign(
+            word=[packed(total[b - n:b]) for b, n in zip(ends, rows["n"])])
 
     return (pairs.where("n > 0").select("part", "local", "n", "ids", "word").groupBy("local")
-            .applyInPandas(add, "part long, n long, ids binary, word binary"))
+            .applyInPandas(add, "part long, local int, n long, word binary"))
+
+
+SEATED = "part long, ids binary, word binary, before long, key long, n long, once_leaders long, once_followers long, " \
+         "leaders long, followers long"
+
+
+def seat_pairs(links: DataFrame, counts: DataFrame) -> DataFrame:
+    """Rows of parts, of pairs that occur again, and of words.
+
+    A part has its n links (ids) and their counts (word); a pair its words' keys and
+    its count n. A word has the numbers of different words that it comes after and
+    before, and of those among them that it does so once; each pair counts in one part.
+    """
+
+    def seat(rows: pa.Table) -> pa.Table:
+        rows = sorted(rows.to_pylist(), key=lambda r: (r["ids"] is None, r["local"]))
+        own, told = rows[0], rows[1:]
+        keys = unpacked(own["word"], own["local"], np.uint64)
+        before, after = unlinked(np.cumsum(unpacked(own["ids"], own["n"], np.uint64), dtype=np.uint64))
+        count = np.empty(own["n"], dtype=np.uint32)
+        count[np.argsort(pair_keys(keys[before], keys[after]), kind="stable")] = np.concatenate(
+            [unpacked(r["word"], r["n"], np.uint32) for r in told])
+        mine = (count & 1 == 1) & (count > 1)
+        count >>= 1
+        once, again = mine & (count == 1), np.flatnonzero(mine & (count > 1))
+        sums = [np.bincount(x, minlength=len(keys)) for x in (after[once], before[once], after[mine], before[mine])]
+        used = np.flatnonzero(sums[2] + sums[3])
+        signed = keys.view(np.int64)
+        schema = pa.schema([(c.split()[0], pa.binary() if c.endswith("binary") else pa.int64())
+                            for c in SEATED.split(", ")])
+        table = lambda **columns: pa.table(
+            [pa.array(columns[f.name], f.type) if f.name in columns
+             else pa.nulls(len(next(iter(columns.values()))), f.type) for f in schema], schema=schema)
+        return pa.concat_tables([
+            table(part=[own["part"]], ids=[own["ids"]], word=[packed(count)], n=[own["n"]]),
+            table(before=signed[before[again]], key=signed[after[again]], n=count[again].astype(np.int64)),
+            table(key=signed[used], **dict(zip(schema.names[-4:], (x[used] for x in sums)))),
+        ])
+
+    rows = links.select("part", "local", "n", "ids", "word").union(
+        counts.select("part", "local", "n", F.lit(None).cast("binary"), "word"))
+    return rows.groupBy("part").applyInArrow(seat, SEATED)
 
 
 def sample_tables(customers: np.ndarray, new: np.ndarray, discount: np.ndarray | float,
@@ -221,10 +281,26 @@ def sample_tables(customers: np.ndarray, new: np.ndarray, discount: np.ndarray |
 
 def discount_of(counts: np.ndarray) -> float:
     """Discount from how many dishes were ordered once and twice."""
-    once, twice = float((counts == 1).sum()), float((counts == 2).sum())
+    return discount_from(float((counts == 1).sum()), float((counts == 2).sum()))
+
+
+def discount_from(once: float, twice: float) -> float:
+    """Discount from the numbers of dishes ordered once and twice."""
     return min(0.95, max(0.05, once / (once + 2 * twice))) if once else 0.5
 
 
+def context_discount(followers: Column, again: Column) -> Column:
+    """Discount of a context from its different followers and those among them seen again.
+
+    The mean of its Beta distribution given the seating, before which all discounts are
+    equally likely. Each table but the first was opened by discount or by strength.
+    """
+    rough = followers / (followers + again + 1)
+    by_strength = F.log((STRENGTH + (followers - 0.5) * rough) / (STRENGTH + 0.5 * rough)) / rough
+    by_discount = followers - STRENGTH * by_strength
+    return F.when(followers > 0, by_discount / (by_discount + again + 1)).otherwise(0.5)
+
+
 @dataclass
 class Spelling:
     """Letter restaurants of each context length: sorted cells with their own weights."""
@@ -328,32 +404,99 @@ def word_tables(now: Sweep, keys: np.ndarray, counts: np.ndarray, words: pa.Arra
     return sample_tables(counts, new, now.discount, mix(keys.view(np.uint64)) + np.uint64(now.number << 32))
 
 
-def learn(words: DataFrame, tokens: int, discount: float) -> list[Sweep]:
-    """All sweeps over the word table (key, word, n)."""
-    sweeps: list[Sweep] = []
-    for number in range(SWEEPS):
-        before = sweeps[-1] if sweeps else None
-        now = Sweep(number, discount, float(tokens), 0.0, None)
+def pair_tables(before: np.ndarray, keys: np.ndarray, counts: np.ndarray, p: np.ndarray,
+                opened: np.ndarray, discount: np.ndarray, sweep: int) -> np.ndarray:
+    """Tables of each pair in a sweep, given its word's probability and its context's tables before."""
+    tables = np.minimum(counts, 1).astype(np.float64)
+    many = np.flatnonzero(counts > 1)
+    chance = mix(pair_keys(before[many].view(np.uint64), keys[many].view(np.uint64))) + np.uint64(sweep << 32)
+    discount = discount[many]
+    tables[many] = sample_tables(counts[many], (STRENGTH + discount * opened[many]) * p[many], discount, chance)
+    return tables
+
+
+def seated_anew(pairs: DataFrame, rated: DataFrame, sweep: int) -> DataFrame:
+    """Tables of all pairs that occur again, summed by word (customers) and by context (opened)."""
 
-        def orders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def seat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            before, keys, n, p, opened, discount = (c.to_numpy() for c in batch.columns)
+            tables = pair_tables(before, keys, n, p, opened, discount, sweep)
+            found, at = np.unique(np.concatenate([keys, before]), return_inverse=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found), pa.array(np.bincount(at[:len(n)], tables, minlength=len(found))),
+                 pa.array(np.bincount(at[len(n):], tables, minlength=len(found)))],
+                names=["key", "customers", "opened"])
+
+    return (pairs.join(rated.select("key", "p"), "key")
+            .join(rated.select(F.col("key").alias("before"), "opened", "discount"), "before")
+            .select("before", "key", "n", "p", "opened", "discount")
+            .mapInArrow(seat, "key long, customers double, opened double")
+            .groupBy("key").agg(F.sum("customers").alias("customers"), F.sum("opened").alias("opened")))
+
+
+def letter_orders(words: DataFrame, now: Sweep, before: Sweep | None) -> None:
+    """Seat the shared parent's words (key, word, customers) and the letters their tables order."""
+
+    def orders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            tables = word_tables(now, batch.column("key").to_numpy(), batch.column("customers").to_numpy(),
+                                 batch.column("word"), before)
+            context, letter, first = spelled(batch.column("word"))
+            cells, at = np.unique(context * LETTERS + letter, return_inverse=True)
+            counts = np.bincount(at, np.repeat(tables, np.diff(first)))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.append(cells, -1)), pa.array(np.append(counts, tables.sum()))],
+                names=["cell", "n"])
+
+    found = (words.where("customers > 0").select("key", "customers", "word")
+             .mapInArrow(orders, "cell long, n double")
+             .groupBy("cell").agg(F.sum("n").alias("n")).orderBy("cell").toPandas())
+    cells, n = found["cell"].to_numpy(np.int64), found["n"].to_numpy(np.float64)
+    now.tables = float(n[0]) if len(n) else 0.0
+    now.spelling = seat_letters(cells[1:], n[1:], before.spelling if before else None, now.number)
+
+
+def learn(words: DataFrame, pairs: DataFrame) -> list[DataFrame]:
+    """All sweeps: each word's probability p in the parent and the tables opened after it, by key.
+
+    words: key, word, discount, and from seat_pairs() the numbers of words before and after;
+    pairs: those that occur again. To begin with, every pair has one table.
+    """
+    spark = words.sparkSession
+    before, sweeps = None, []
+    rates = "key long, p double, opened double, discount double"
+    seats = words.select("key", "word", "discount", F.col("leaders").cast("double").alias("customers"),
+                         F.col("followers").cast("double").alias("opened"))
+    for number in range(SWEEPS):
+        if sweeps:
+            folder = fresh_dir(spark, "word-seats")
+            again = seated_anew(pairs, sweeps[-1], number)
+            (words.join(again, "key", "left").select(
+                "key", "word", "discount", (F.col("once_leaders") + F.coalesce("customers", F.lit(0.0))).alias("customers"),
+                (F.col("once_followers") + F.coalesce("opened", F.lit(0.0))).alias("opened")).write.parquet(folder))
+            seats = spark.read.parquet(folder)
+        customers, once, twice = seats.agg(
+            F.coalesce(F.sum("customers"), F.lit(0.0)), F.count_if(F.col("customers") == 1),
+            F.count_if(F.col("customers") == 2)).first()
+        now = Sweep(number, discount_from(once, twice), customers, 0.0, None)
+        letter_orders(seats, now, before)
+
+        def rate(batches: Iterator[pa.RecordBatch], now=now, before=before) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                if not batch.num_rows:
-                    continue
-                tables = word_tables(now, batch.column("key").to_numpy(), batch.column("n").to_numpy(),
-                                     batch.column("word"), before)
-                context, letter, first = spelled(batch.column("word"))
-                cells, at = np.unique(context * LETTERS + letter, return_inverse=True)
-                counts = np.bincount(at, np.repeat(tables, np.diff(first)))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.append(cells, -1)), pa.array(np.append(counts, tables.sum()))],
-                    names=["cell", "n"])
-
-        found = (words.where("n > 0").select("key", "n", "word").mapInArrow(orders, "cell long, n double")
-                 .groupBy("cell").agg(F.sum("n").alias("n")).orderBy("cell").toPandas())
-        cells, n = found["cell"].to_numpy(np.int64), found["n"].to_numpy(np.float64)
-        now.tables = float(n[0]) if len(n) else 0.0
-        now.spelling = seat_letters(cells[1:], n[1:], before.spelling if before else None, number)
-        sweeps.append(now)
+                if batch.num_rows:
+                    p = now.of_words(batch.column("key").to_numpy(), batch.column("customers").to_numpy(),
+                                     batch.column("word"), before)[1]
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column("key"), pa.array(p), batch.column("opened"), batch.column("discount")],
+                        names=["key", "p", "opened", "discount"])
+
+        folder = fresh_dir(spark, "word-rates")
+        seats.mapInArrow(rate, rates).write.parquet(folder)
+        sweeps.append(spark.read.schema(rates).parquet(folder))
+        before = now
     return sweeps
 
 
@@ -371,63 +514,60 @@ def score_texts(docs: DataFrame, held_out) -> DataFrame:
     bits = max(0, (docs.count() // BUCKET_DOCUMENTS).bit_length())
     coded_parts(docs.select(F.col("doc_id").cast("long"), held_out.alias("held_out"), "text"),
                 bits).write.parquet(folder)
-    texts, vocabularies, pairs = (spark.read.parquet(folder).where(F.col("kind") == kind)
-                                  for kind in (TEXT, WORD, PAIRS))
+    texts, vocabularies, pairs, links = (spark.read.parquet(folder).where(F.col("kind") == kind)
+                                         for kind in (TEXT, WORD, PAIRS, LINKS))
+    folder = fresh_dir(spark, "seated-pairs")
+    seat_pairs(links, pair_counts(pairs)).write.parquet(folder)
+    seated = spark.read.parquet(folder)
+    again = seated.where("before is not null").select("before", "key", "n")
+    sums = ["once_leaders", "once_followers", "leaders", "followers"]
     folder = fresh_dir(spark, "word-counts")
-    (vocabularies.groupBy("key").agg(F.sum("n").alias("n"), F.min("word").alias("word"))
+    (vocabularies.select("key", "n", "word", *(F.lit(0).cast("long").alias(c) for c in sums))
+     .union(seated.where("leaders is not null").select("key", F.lit(0).cast("long"), F.lit(None).cast("binary"), *sums))
+     .groupBy("key").agg(F.sum("n").alias("n"), F.min("word").alias("word"), *(F.sum(c).alias(c) for c in sums))
+     .withColumn("discount", context_discount(F.col("followers"), F.col("followers") - F.col("once_followers")))
      .write.parquet(folder))
     words = spark.read.parquet(folder)
-    tokens, distinct, once, twice = words.agg(
-        F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0), F.count_if(F.col("n") == 1),
-        F.count_if(F.col("n") == 2)).first()
-    discount = min(0.95, max(0.05, once / (once + 2 * twice))) if once else 0.5
-    sweeps = learn(words, tokens, discount)
-
-    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            keys, n = batch.column("key").to_numpy(), batch.column("n").to_numpy()
-            p = sum(sweeps[i].of_words(keys, n, batch.column("word"), sweeps[i - 1])[1]
-                    for i in range(SWEEPS - KEPT_SWEEPS, SWEEPS)) / KEPT_SWEEPS
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("key"), batch.column("n"), pa.array(np.log10(p).astype(np.float32))],
-                names=["key", "total", "log_p"])
-
-    rated = words.select("key", "n", "word").mapInArrow(rate, "key long, total long, log_p float")
+    tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    sweeps = learn(words, again)
+
+    # a kept sweep's pairs were seated by the state before it
+    used = range(SWEEPS - KEPT_SWEEPS - 1, SWEEPS)
+    rated = words.select("key", F.col("n").alias("total"), "discount")
+    for i in used:
+        rated = rated.join(sweeps[i].select(
+            "key", F.col("p").alias(f"p{i}"), F.col("opened").alias(f"opened{i}")), "key")
+    numbers = ["discount"] + [f"{name}{i}" for i in used for name in ("p", "opened")]
     wanted = vocabularies.select("part", "local", "key").join(rated, "key").select(
-        "part", "local", "key", "total", "log_p", F.lit(None).cast("binary").alias("ids"),
+        "part", "local", "key", "total", *numbers, F.lit(None).cast("binary").alias("ids"),
         F.lit(None).cast("binary").alias("word"))
-    wanted = wanted.union(pair_counts(pairs).select(
-        "part", F.lit(0).alias("local"), F.lit(0).cast("long"), "n", F.lit(None).cast("float"),
-        "ids", "word"))
+    wanted = wanted.union(seated.where("part is not null").select(
+        "part", F.lit(0).alias("local"), F.lit(0).cast("long"), "n", *(F.lit(0.0) for _ in numbers), "ids", "word"))
 
     # no nulls among the keys: pandas would turn them into floating point
     def add_up(texts: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        words, told = known[known["ids"].isna()], known[known["ids"].notna()]
-        place = words["local"].to_numpy(np.int64)
-        total, p, keys = np.zeros(len(place)), np.zeros(len(place)), np.zeros(len(place), np.uint64)
-        total[place], p[place] = words["total"], 10 ** words["log_p"].astype(float)
-        keys[place] = words["key"].to_numpy(np.int64).view(np.uint64)
+        words, own = known[known["ids"].isna()].sort_values("local"), known[known["ids"].notna()].iloc[0]
+        keys, total = words["key"].to_numpy(np.int64), words["total"].to_numpy(np.float64)
         base = np.log10((total + 1) / (tokens + distinct + 1))
-        told = told.sort_values("total")
-        pair = np.concatenate([np.zeros(1, np.uint64), *(
-            unpacked(k, int(n), np.uint64) for k, n in zip(told["ids"], told["total"]))])
-        count = np.concatenate([np.zeros(1), *(
-            unpacked(c, int(n), np.uint32) for c, n in zip(told["word"], told["total"]))])
-        order = np.argsort(pair)
-        pair, count = pair[order], count[order]
+        links = np.cumsum(unpacked(own["ids"], int(own["total"]), np.uint64), dtype=np.uint64)
+        count = unpacked(own["word"], int(own["total"]), np.uint32).astype(np.float64)
+        before, after = unlinked(links)
+        discount = words["discount"].to_numpy(np.float64)[before]
+        p = np.zeros(len(links))
+        for i in used[1:]:
+            last_p, last_opened, now_p, opened = (words[f"{name}{at}"].to_numpy(np.float64)
+                                                  for at in (i - 1, i) for name in ("p", "opened"))
+            tables = pair_tables(keys[before], keys[after], count, last_p[after], last_opened[before], discount, i)
+            p += (count - discount * tables + (STRENGTH + discount * opened[before]) * now_p[after]
+                  ) / (total[before] + STRENGTH) / KEPT_SWEEPS
+        log_p = np.log10(p)
+        end = int(np.flatnonzero(keys.view(np.uint64) == END_KEY)[0])
         out = []
-        for ids, n, kept_out in zip(texts["ids"], texts["n"], texts["held_out"]):
+        for ids, n in zip(texts["ids"], texts["n"]):
             own = np.frombuffer(pa.decompress(ids, decompressed_size=4 * n, codec="zstd", asbytes=True),
                                 dtype=np.uint32)
-            wanted = pair_keys(keys[own], np.zeros(1, np.int64))
-            at = np.minimum(np.searchsorted(pair, wanted), len(pair) - 1)
-            seen = np.where(pair[at] == wanted, count[at], 0.0 if kept_out else 1.0)
-            customers = total[np.concatenate([own[-1:], own[:-1]])]  # of the word before; a text end first
-            parent = np.where(customers > 0, PARENT_SHARE, 1.0)
-            mixed = parent * p[own] + (1 - parent) * seen / np.maximum(customers, 1)
-            out.append((int((total[own] > 0).sum()), base[own].sum(), np.log10(mixed).sum()))
+            at = np.searchsorted(links, linked(np.insert(own[:-1], 0, end), own))
+            out.append((int((total[own] > 0).sum()), base[own].sum(), log_p[at].sum()))
         n_known, base_score, score = zip(*out)
         return texts[["doc_id", "held_out"]].assign(
             n_tokens=texts["n"], n_known=n_known, train_tokens=tokens, base_score=base_score, score=score)

@@ -63,6 +63,28 @@ def test_repeated_held_out_text_scores_better_than_unigrams(table):
     assert len(got) == 10 and all(r.score > r.base_score + 50 for r in got)
 
 
+def test_word_that_always_follows_its_context_is_nearly_certain(table):
+    draw = random.Random(3)
+    words = ["".join(draw.choices("abcdef", k=6)) for _ in range(500)]
+    rows = [(i, " ".join(f"{w} left right" for w in draw.choices(words, k=100))) for i in range(60)]
+    rows += [(100, "left"), (101, "left right")]
+    got = {r.doc_id: r.score for r in language_model.score_texts(table(rows), F.col("doc_id") >= 100).collect()}
+    # both start alike; a text end is common after "right" but never seen after "left"
+    assert got[101] > got[100]
+    many = [(i, "left right " * 2000) for i in range(5)] + [(100, "left right " * 50)]
+    score = language_model.score_texts(table(many), F.col("doc_id") >= 100).where("held_out").first().score
+    assert score > -5  # 101 tokens; all but the first and the last are certain
+
+
+def test_parent_counts_contexts_not_tokens(spark, table):
+    """A word of one context is less likely in a new context than one of many, if as frequent."""
+    draw = random.Random(5)
+    words = ["".join(draw.choices("abcdef", k=6)) for _ in range(300)]
+    rows = [(i, f"{w} many san fran") for i, w in enumerate(words)] + [(1000, "unseen many"), (1001, "unseen fran")]
+    got = {r.doc_id: r.score for r in language_model.score_texts(table(rows), F.col("doc_id") >= 1000).collect()}
+    assert got[1000] - math.log10(1 / 300) > got[1001]
+
+
 def test_fingerprints_estimate_the_similarity(table, corpus):
     got = fingerprints.fingerprint_documents(table(corpus)).collect()
     rows = sorted(((fingerprints.FIRST_ID if i is None else i, t or "") for i, t in corpus))
