@@ -8,7 +8,8 @@ surroundings occur twice are settled by counting. Two equal windows also agree o
 long side of their anchor; a run that shares neither side with another has no repeat.
 What is left, where a repeat begins or ends, is sorted in groups by a difference-cover algorithm: name the
 sampled triples, recurse on the names, merge in the remaining suffixes, and compare
-neighbours in the resulting order.
+neighbours in the resulting order. An anchor with more surroundings than a group may
+hold, as of a passage that many texts quote, has its single windows counted by hash.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from breathline.llm.anchors import anchor_runs
@@ -161,11 +162,62 @@ def possible_repeats(contexts: DataFrame) -> DataFrame:
             .select("anchor", "context", "row_key", "start", "starts").distinct())
 
 
+def crowded_anchors(unclear: DataFrame, window: int) -> DataFrame:
+    """Anchors whose surroundings are too many bytes for one group."""
+    return (unclear.groupBy("anchor").agg(F.sum(F.col("starts") + window).alias("size"))
+            .where(F.col("size") > GROUP_BYTES).select("anchor"))
+
+
+def places_with_text(docs: DataFrame, unclear: DataFrame) -> DataFrame:
+    """Each document's packed text with its places of unclear contexts."""
+    places = unclear.groupBy("row_key").agg(
+        F.collect_list(F.struct("anchor", "context", "start", "starts")).alias("places"))
+    return (docs.select("row_key", "text", "n_bytes").dropDuplicates(["row_key"]).join(places, "row_key")
+            .select("text", "n_bytes", "places"))
+
+
+def counted_repeats(docs: DataFrame, unclear: DataFrame, window: int) -> DataFrame:
+    """What settle() returns, from counts of every single window.
+
+    Contexts of one anchor differ, and a context has no window twice, so a window that
+    counts more than once is a repeat.
+    """
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for packed, size, places in zip(*(batch.column(c).to_pylist()
+                                              for c in ("text", "n_bytes", "places"))):
+                sums = prefix_hashes(np.frombuffer(unpacked(packed, size), np.uint8))
+                starts = np.array([p["starts"] for p in places])
+                at = np.arange(starts.sum()) - np.repeat(np.cumsum(starts) - starts, starts)
+                first = np.repeat([p["start"] for p in places], starts) + at
+                yield pa.RecordBatch.from_arrays(
+                    [*(pa.array(np.repeat([p[c] for p in places], starts)) for c in ("anchor", "context")),
+                     pa.array(at), pa.array(mix(range_hashes(sums, first, first + window)).view(np.int64))],
+                    names=["anchor", "context", "at", "window"])
+
+    folder = fresh_dir(docs.sparkSession, "single-windows")
+    (places_with_text(docs, unclear).mapInArrow(windows, "anchor long, context long, at long, window long")
+     .write.parquet(folder))
+    single = docs.sparkSession.read.parquet(folder)
+    repeated = single.groupBy("anchor", "window").agg(F.count("*").alias("n")).where("n > 1")
+    place = F.row_number().over(Window.partitionBy("anchor", "context").orderBy("at"))
+    return (single.join(repeated, ["anchor", "window"], "left_semi")
+            .select("anchor", "context", "at", (F.col("at") - place).alias("run"))
+            .groupBy("anchor", "context", "run").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+            .drop("run"))
+
+
 def settle(docs: DataFrame, unclear: DataFrame, window: int) -> DataFrame:
     """Repeated starts within unclear contexts: anchor, context, first and last place.
 
     docs: row_key and packed text; unclear: one place of each context.
     """
+    crowded = crowded_anchors(unclear, window)
+    counted = None
+    if not crowded.isEmpty():
+        counted = counted_repeats(docs, unclear.join(crowded, "anchor", "left_semi"), window)
+        unclear = unclear.join(crowded, "anchor", "left_anti")
     total = unclear.agg(F.sum(F.col("starts") + window)).first()[0] or 0
     groups = max(1, -(-total // GROUP_BYTES))
 
@@ -189,13 +241,11 @@ def settle(docs: DataFrame, unclear: DataFrame, window: int) -> DataFrame:
             out += [(anchor, context, a, b) for a, b in zip(*true_runs(flags))]
         return pd.DataFrame(out, columns=["anchor", "context", "first", "last"], dtype="int64")
 
-    places = unclear.groupBy("row_key").agg(
-        F.collect_list(F.struct("anchor", "context", "start", "starts")).alias("places"))
-    return (docs.select("row_key", "text", "n_bytes").dropDuplicates(["row_key"]).join(places, "row_key")
-            .select("text", "n_bytes", "places")
-            .mapInArrow(cut, "anchor long, context long, text binary")
-            .groupBy(F.pmod("anchor", F.lit(groups)).alias("g"))
-            .applyInPandas(sort, "anchor long, context long, first long, last long"))
+    found = (places_with_text(docs, unclear)
+             .mapInArrow(cut, "anchor long, context long, text binary")
+             .groupBy(F.pmod("anchor", F.lit(groups)).alias("g"))
+             .applyInPandas(sort, "anchor long, context long, first long, last long"))
+    return found if counted is None else found.union(counted)
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:

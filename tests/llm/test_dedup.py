@@ -72,6 +72,26 @@ def test_repeated_starts_match_counting():
         assert [x.tolist() for x in suffix_dedup.repeated_starts(texts, window)] == want
 
 
+def test_passage_quoted_by_many_texts_is_not_sorted_in_one_group(table, monkeypatch):
+    draw = random.Random(8)
+    write = lambda n: "".join(draw.choices("abcdefgh ", k=n))
+    passage, short = write(300), write(190)
+    texts = [write(250) + (passage if i % 2 else short) + write(250) for i in range(300)]
+    real = suffix_dedup.repeated_starts
+
+    def bounded(texts, window):
+        assert sum(map(len, texts)) < 100_000
+        return real(texts, window)
+
+    monkeypatch.setattr(suffix_dedup, "GROUP_BYTES", 10_000)
+    monkeypatch.setattr(suffix_dedup, "repeated_starts", bounded)
+    got = {r.doc_id: bytes(r.kept).decode() for r in suffix_dedup.with_repeats_cut(table([*enumerate(texts)])).collect()}
+    count = Counter(t[i:i + 200] for t in texts for i in range(len(t) - 199))
+    for i, text in enumerate(texts):
+        cut = {j + k for j in range(len(text) - 199) if count[text[j:j + 200]] > 1 for k in range(200)}
+        assert got[i] == "".join(c for j, c in enumerate(text) if j not in cut)
+
+
 def covered_flags(size, starts, window):
     flags = np.zeros(size, dtype=bool)
     for i in starts:
