@@ -112,25 +112,29 @@ def coordinate(text: Column, rule: str) -> Column:
 
 
 def candidate_rows(measurements: DataFrame, points: DataFrame, slot_maps: DataFrame,
-                   now: Column, coordinates: str = COORDINATES_ZERO) -> DataFrame:
+                   now: Column, coordinates: str = COORDINATES_ZERO,
+                   hours: int = SERVICE_WINDOW_HOURS) -> DataFrame:
     """Aligned, mapped station rows of pending stations, before the table contract.
 
     ``measurements`` are valid chosen-stream measurements with station and
     slot.  Values are rounded to 2 decimals (``decimal(38,2)``) and
     coordinates to 8 (``decimal(38,8)``); the contract decides what fits.
+    ``window_no`` is the row's window in ``plan_windows`` of the same hours.
     """
     pend = pending_dimension(points)
     m = measurements.join(pend, "station").where(in_range(F.col("resume"), F.col("stop")))
     aligned = align.align_slots(m, F.timestamp_millis("time"), "timestamp")
     mapped = align.map_metrics(aligned, slot_maps)
     attrs = (points.where("pending").select(
-        "station", normalized_title(F.col("title"), False).alias("session_name"),
+        "station", "resume", "stop", normalized_title(F.col("title"), False).alias("session_name"),
         F.round(coordinate(F.col("latitude"), coordinates).try_cast("decimal(38,10)"), 8)
         .alias("latitude"),
         F.round(coordinate(F.col("longitude"), coordinates).try_cast("decimal(38,10)"), 8)
         .alias("longitude")))
     return (mapped.join(attrs, "station")
-            .select("station", "session_name", "timestamp", "latitude", "longitude",
+            .select("station", "session_name", "timestamp",
+                    window_of(F.unix_millis("timestamp"), F.col("resume"), F.col("stop"), hours)
+                    .alias("window_no"), "latitude", "longitude",
                     *[rounded_metric(F.col(m)).alias(m) for m in METRICS],
                     *[F.col(m).alias(f"_raw_{m}") for m in METRICS]))
 
