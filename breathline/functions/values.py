@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from breathline.functions.numbers import plain_number
+
 # Longest leading decimal number after leading white space, the way a
 # JavaScript parseFloat reads text: optional sign, digits with an optional
 # point (or a point and digits), optional exponent; "Infinity" is matched so it
@@ -94,16 +96,7 @@ def csv_field(value: Column | str) -> Column:
 def csv_number(value: Column | str) -> Column:
     """A double as CSV text in plain decimal notation, empty when null.
 
-    Whole numbers print without a fraction (``12``), others in their shortest
-    decimal form (``12.5``), never in scientific notation.
+    The fewest digits that read back as the same double, whole numbers without
+    a point (``12``), never in scientific notation.
     """
-    v = _col(value)
-    # the shortest form has at most 17 digits, so these scales hold all of them
-    plain = (F.when(F.abs(v) < 1e-3, v.try_cast("decimal(38,36)"))
-             .otherwise(F.lit(None))).cast("string")
-    plain = F.coalesce(plain, v.try_cast("decimal(38,20)").cast("string"),
-                       v.try_cast("decimal(38,0)").cast("string"))
-    trimmed = F.regexp_replace(F.regexp_replace(plain, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
-    return (F.when(v.isNull(), F.lit(""))
-            .when(plain.isNotNull(), trimmed)
-            .otherwise(v.cast("string")))
+    return F.coalesce(plain_number(_col(value)), F.lit(""))

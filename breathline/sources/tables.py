@@ -133,6 +133,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "session_details": SESSION_DETAILS,
     "measurements": MEASUREMENTS,
     "keyed_log": KEYED_LOG,
+    "keyed_firmware_log": KEYED_LOG,
     "sync_cursor": SYNC_CURSOR,
     "slot_maps": SLOT_MAPS,
     "station_readings": STATION_READINGS,
