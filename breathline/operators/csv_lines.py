@@ -122,3 +122,8 @@ def data_line(object_id: Column, session_name: Column, ts_text: Column, latitude
     vals = F.array_join(F.transform(values, lambda v: csv_number(v)), ",", "")
     return F.concat_ws(",", object_id.cast("string"), csv_field(session_name), ts_text,
                        csv_field(latitude), csv_field(longitude), vals)
+
+
+def ended(lines: DataFrame) -> DataFrame:
+    """New lines with the carriage return of their CRLF end; the file adds the line feed."""
+    return lines.withColumn("line", F.concat("line", F.lit("\r")))

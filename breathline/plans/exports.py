@@ -1,9 +1,7 @@
 """Station CSV export jobs: readback, audits, headers, appends and snapshot files.
 
-Export files live as a line table ``(file_name, line_no, line)`` partitioned by
-file.  Appends add new part files to a file's partition and never rewrite
-existing lines; ``render_files`` writes each file's lines in order as text
-with CRLF endings.
+The jobs work on lines ``(file_name, line_no, line)``, read from the files or from
+a table, and publish real text files through ``CsvFiles``, which only adds lines.
 """
 
 from __future__ import annotations
@@ -19,13 +17,8 @@ from breathline.operators.sequence import number_rows
 from breathline.plans import station_sql
 from breathline.plans.context import StationInputs, now_literal
 from breathline.session import fresh_dir
-from breathline.sinks.tables import path_exists, written
-from pyspark.sql import types as T
-
-from breathline.sources.files import read_export_files
-from breathline.sources.tables import EXPORT_LINES, read_table
-
-STORED_LINES = T.StructType([*EXPORT_LINES.fields, T.StructField("file_key", T.LongType())])
+from breathline.sinks.csv_files import CsvFiles
+from breathline.sources.tables import read_table
 
 
 def csv_export_readback(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -125,81 +118,41 @@ def export_rows(inputs: StationInputs, lines: DataFrame, now) -> DataFrame:
         values.alias("values"), "second")
 
 
-class ExportStore:
-    """Export files as a line table partitioned by a hash of the file name.
+def export_to_files(spark: SparkSession, base_dir: str, now=None,
+                    target: str | None = None) -> tuple[CsvFiles, DataFrame]:
+    """Bring the CSV files of all chosen sessions up to date; returns the files and the new rows.
 
-    File names carry free-text titles of any length, so the partition folder
-    is named by ``file_key`` (a 64-bit hash) and the name stays a column.
+    Files start as the stored ones.  A file that does not exist yet begins with
+    its nine header lines, even if no row follows; data lines go on with the
+    file's line numbers and ObjectIDs in time order, and end in CRLF.  What is new
+    is decided by the files' contents, so a rerun adds nothing.
     """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.path = root.rstrip("/") + "/export_lines"
-
-    def seed(self, lines: DataFrame) -> None:
-        if not written(self.spark, self.path):
-            self.append(lines, mode="overwrite")
-
-    def lines(self) -> DataFrame:
-        if not path_exists(self.spark, self.path):
-            return self.spark.createDataFrame([], EXPORT_LINES)
-        return (self.spark.read.schema(STORED_LINES).parquet(self.path)
-                .select("file_name", "line_no", "line"))
-
-    def append(self, lines: DataFrame, mode: str = "append") -> None:
-        """Add lines as new part files of their files' partitions; existing lines stay."""
-        keyed = lines.select("file_name", "line_no", "line",
-                             F.xxhash64("file_name").alias("file_key"))
-        (keyed.repartition("file_key")
-         .write.mode(mode).option("partitionOverwriteMode", "static").partitionBy("file_key").parquet(self.path))
-
-    def render_files(self, out_dir: str) -> None:
-        """Write each file's lines in order as CSV text with CRLF line ends.
-
-        One folder per file, named by ``file_key``; ``_names`` maps keys to
-        file names (titles can be longer than a folder name may be).
-        """
-        lines = self.lines().withColumn("file_key", F.xxhash64("file_name"))
-        (lines.repartition("file_key").sortWithinPartitions("file_key", "line_no")
-         .select(F.regexp_replace("line", "\r$", "").alias("value"), "file_key")
-         .write.mode("overwrite").option("lineSep", "\r\n").partitionBy("file_key")
-         .text(out_dir))
-        (lines.select("file_key", "file_name").distinct().coalesce(1)
-         .write.mode("overwrite").parquet(out_dir + "/_names"))
-
-
-def read_rendered_files(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Read files written by ``ExportStore.render_files`` back as numbered lines."""
-    names = spark.read.parquet(out_dir + "/_names")
-    lines = read_export_files(spark, out_dir, name_column="file_key")
-    return (lines.withColumnRenamed("file_name", "file_key")
-            .withColumn("file_key", F.col("file_key").cast("long"))
-            .join(names, "file_key").select("file_name", "line_no", "line"))
+    inputs = StationInputs(spark, base_dir)
+    files = CsvFiles(spark, target or fresh_dir(spark, "exports"))
+    files.seed(read_table(spark, base_dir, "export_lines"))
+    lines = files.lines()
+    rows = export_rows(inputs, lines, now).checkpoint(eager=True)
+    last_lines = lines.groupBy("file_name").agg(F.max("line_no").alias("last_line"))
+    headers = C.header_lines(chosen_files(inputs).where("has_streams")
+                             .join(files.existing(), "file_name", "left_anti"))
+    files.append(C.ended(headers.unionByName(_line_numbers(rows, last_lines))))
+    return files, rows
 
 
 def station_csv_export(spark: SparkSession, base_dir: str, now=None,
                        target: str | None = None) -> DataFrame:
-    """Append each chosen session's new whole-second rows to its export file.
-
-    New files get their nine header lines first; data lines continue the
-    file's line numbers and ObjectIDs in time order.  A rerun resumes from
-    the file contents, so it appends nothing twice.  Returns the appended rows.
-    """
-    inputs = StationInputs(spark, base_dir)
-    store = ExportStore(spark, target or fresh_dir(spark, "exports"))
-    store.seed(read_table(spark, base_dir, "export_lines"))
-    lines = store.lines()
-    rows = export_rows(inputs, lines, now).checkpoint(eager=True)
-    existing = lines.groupBy("file_name").agg(F.max("line_no").alias("last_line"))
-    new_files = (chosen_files(inputs).join(rows.select("file_name").distinct(), "file_name")
-                 .join(existing, "file_name", "left_anti"))
-    headers = C.header_lines(new_files)
-    data = _line_numbers(rows, existing)
-    store.append(headers.unionByName(data))
+    """Append each chosen session's new whole-second rows to its CSV file; returns those rows."""
+    rows = export_to_files(spark, base_dir, now, target)[1]
     return rows.select("file_name", "object_id", "session_name", "timestamp", "latitude",
                        "longitude", "values")
 
 
+def station_csv_files(spark: SparkSession, base_dir: str, now=None,
+                      target: str | None = None) -> DataFrame:
+    """Publish the station CSV files with all new rows; returns their lines as read back."""
+    return export_to_files(spark, base_dir, now, target)[0].lines()
+
+
 def _line_numbers(rows: DataFrame, existing: DataFrame) -> DataFrame:
     """Data lines numbered after each file's last line (or after a new file's header)."""
     base = rows.join(existing, "file_name", "left").withColumn(
@@ -249,14 +202,17 @@ def snapshot_rows(details: DataFrame) -> DataFrame:
 
 
 def snapshot_export(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
-    """Export sessions fetched with embedded measurements, one CSV file per session."""
+    """Export sessions fetched with embedded measurements, one CSV file per session.
+
+    The session's id is part of the file name, as sessions may share device and title.
+    """
     details = read_table(spark, base_dir, "session_details")
     rows = snapshot_rows(details).checkpoint(eager=True)
-    store = ExportStore(spark, target or fresh_dir(spark, "snapshot-exports"))
     docs = latest_documents(details).where(F.size("streams") > 0)
     package = F.substring_index(F.get(F.col("streams"), 0).sensor_name, "-", 2)
     files = docs.select("session_id", package.alias("sensor_id"), "streams",
-                        export_file_name(package, F.col("title")).alias("file_name"))
+                        F.concat(F.col("session_id").cast("string"), F.lit("_"),
+                                 export_file_name(package, F.col("title"))).alias("file_name"))
     files = files.join(rows.select("session_id").distinct(), "session_id")
     data = (rows.join(files.select("session_id", "file_name"), "session_id")
             .select("file_name", (F.col("object_id") + 9).cast("int").alias("line_no"),
@@ -264,7 +220,9 @@ def snapshot_export(spark: SparkSession, base_dir: str, target: str | None = Non
                                 F.col("timestamp"), F.col("latitude").cast("string"),
                                 F.col("longitude").cast("string"), F.col("values"))
                     .alias("line")))
-    store.append(C.header_lines(files).unionByName(data))
+    # Written once: a file that an earlier run left is complete.
+    CsvFiles(spark, target or fresh_dir(spark, "snapshot-exports")).seed(
+        C.ended(C.header_lines(files).unionByName(data)))
     return rows.select("session_id", "object_id", "timestamp", "latitude", "longitude", "values")
 
 
@@ -371,6 +329,19 @@ SELECT file_name,
        [slot1, slot2, slot3, slot4, slot5, slot6][1:n] AS values
 FROM fresh"""
 
+STATION_CSV_FILES_SQL = f"""WITH added AS ({STATION_CSV_EXPORT_SQL}),
+headers AS ({CSV_EXPORT_HEADER_SQL}),
+last AS (SELECT file_name, max(line_no) AS n FROM export_lines GROUP BY file_name)
+SELECT file_name, line_no, line FROM export_lines
+UNION ALL SELECT file_name, line_no, line || chr(13) FROM headers
+UNION ALL
+SELECT file_name,
+       CAST(coalesce(n, 9) + row_number() OVER (PARTITION BY file_name ORDER BY object_id) AS INTEGER),
+       concat_ws(',', object_id, {_q('session_name')}, timestamp, {_q('latitude')}, {_q('longitude')},
+                 array_to_string(list_transform(values, lambda v:
+                   coalesce(regexp_replace(CAST(v AS VARCHAR), '\\.0$', ''), '')), ',')) || chr(13)
+FROM added LEFT JOIN last USING (file_name)"""
+
 SNAPSHOT_EXPORT_SQL = """
 WITH doc AS (
   SELECT session_id, arg_max({'streams': streams}, fetched_at).streams AS streams

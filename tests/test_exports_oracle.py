@@ -18,6 +18,8 @@ CASES = [
      ["file_name", "line_no"]),
     ("station_csv_export", exports.station_csv_export, exports.STATION_CSV_EXPORT_SQL,
      ["file_name", "timestamp"]),
+    ("station_csv_files", exports.station_csv_files, exports.STATION_CSV_FILES_SQL,
+     ["file_name", "line_no"]),
     ("snapshot_export", exports.snapshot_export, exports.SNAPSHOT_EXPORT_SQL,
      ["session_id", "timestamp"]),
 ]
