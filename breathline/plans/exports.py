@@ -84,33 +84,36 @@ def most_streams(files: DataFrame) -> int:
     return files.agg(F.max("n")).first()[0] or 1
 
 
-def export_rows(inputs: StationInputs, lines: DataFrame, now) -> DataFrame:
-    """New export rows of every chosen session: whole seconds after the file's resume point."""
+def export_plan(inputs: StationInputs, lines: DataFrame, now) -> DataFrame:
+    """Per chosen session with a stream id: its file, and the times from which and up to which to export."""
     files = chosen_files(inputs).where(F.exists("streams", lambda s: s.stream_id.isNotNull()))
-    seen = C.written_times(lines)
-    hw = seen.groupBy("file_name").agg(F.max("timestamp").alias("last_ts"),
-                                       F.count("*").alias("distinct_ts"))
+    last = C.written_times(lines).groupBy("file_name").agg(F.max("timestamp").alias("last_ts"))
     now_col = now_literal(now)
-    plan = (files.join(hw, "file_name", "left")
-            .select("station", "file_name", "title", "latitude", "longitude",
-                    F.size("streams").alias("n"),
-                    F.coalesce(F.col("last_ts") + F.expr("INTERVAL 60 SECONDS"),
-                               F.timestamp_millis("start_ms")).alias("resume"),
-                    F.least(now_col, F.coalesce(F.timestamp_millis("end_ms"), now_col))
-                    .alias("stop"),
-                    F.coalesce("distinct_ts", F.lit(0)).alias("distinct_ts")))
-    m = (inputs.measurements().join(plan.select("station", "resume", "stop"), "station")
-         .where((F.col("time") >= F.unix_millis("resume")) & (F.col("time") <= F.unix_millis("stop"))))
+    return files.join(last, "file_name", "left").select(
+        "station", "file_name", "title", "latitude", "longitude", F.size("streams").alias("n"),
+        F.coalesce(F.col("last_ts") + F.expr("INTERVAL 60 SECONDS"),
+                   F.timestamp_millis("start_ms")).alias("resume"),
+        F.least(now_col, F.coalesce(F.timestamp_millis("end_ms"), now_col)).alias("stop"))
+
+
+def export_rows(measurements: DataFrame, plan: DataFrame, lines: DataFrame) -> DataFrame:
+    """Export rows of valid measurements: one per whole second that its file does not hold yet.
+
+    ``plan`` is an ``export_plan``, ``lines`` are the files' lines as they stand.
+    """
+    m = measurements.join(plan.select("station", "resume", "stop"), "station").where(
+        (F.col("time") >= F.unix_millis("resume")) & (F.col("time") <= F.unix_millis("stop")))
     most = most_streams(plan)
     aligned = align_slots(m, F.timestamp_seconds(F.floor(F.col("time") / 1000)), "second", most)
-    rows = (aligned.join(plan, "station")
-            .withColumn("ts_text", csv_second_text("second")))
-    fresh = rows.join(seen.select("file_name", "ts_text"), ["file_name", "ts_text"], "left_anti")
+    seen = C.written_times(lines).select("file_name", "ts_text")
+    held = seen.groupBy("file_name").agg(F.count("*").alias("held"))
+    fresh = (aligned.join(plan, "station").withColumn("ts_text", csv_second_text("second"))
+             .join(seen, ["file_name", "ts_text"], "left_anti").join(held, "file_name", "left"))
     numbered = number_rows(fresh, ["file_name"], ["second"], F.to_date("second"), "seq")
     slots = F.array(*[F.col(f"slot{i}") for i in range(1, most + 1)])
     values = F.transform(F.sequence(F.lit(1), F.col("n")), lambda i: F.get(slots, i - 1))
     return numbered.select(
-        "file_name", (F.col("distinct_ts") + F.col("seq")).alias("object_id"),
+        "file_name", (F.coalesce("held", F.lit(0)) + F.col("seq")).alias("object_id"),
         normalized_title(F.col("title"), True).alias("session_name"),
         F.col("ts_text").alias("timestamp"),
         F.coalesce("latitude", F.lit("")).alias("latitude"),
@@ -118,6 +121,14 @@ def export_rows(inputs: StationInputs, lines: DataFrame, now) -> DataFrame:
         values.alias("values"), "second")
 
 
+def append_to_files(inputs: StationInputs, files: CsvFiles, rows: DataFrame, lines: DataFrame) -> None:
+    """Add export rows to their files, after the header where a chosen session has no file yet."""
+    last_lines = lines.groupBy("file_name").agg(F.max("line_no").alias("last_line"))
+    headers = C.header_lines(chosen_files(inputs).where("has_streams")
+                             .join(files.existing(), "file_name", "left_anti"))
+    files.append(C.ended(headers.unionByName(_line_numbers(rows, last_lines))))
+
+
 def export_to_files(spark: SparkSession, base_dir: str, now=None,
                     target: str | None = None) -> tuple[CsvFiles, DataFrame]:
     """Bring the CSV files of all chosen sessions up to date; returns the files and the new rows.
@@ -131,11 +142,8 @@ def export_to_files(spark: SparkSession, base_dir: str, now=None,
     files = CsvFiles(spark, target or fresh_dir(spark, "exports"))
     files.seed(read_table(spark, base_dir, "export_lines"))
     lines = files.lines()
-    rows = export_rows(inputs, lines, now).checkpoint(eager=True)
-    last_lines = lines.groupBy("file_name").agg(F.max("line_no").alias("last_line"))
-    headers = C.header_lines(chosen_files(inputs).where("has_streams")
-                             .join(files.existing(), "file_name", "left_anti"))
-    files.append(C.ended(headers.unionByName(_line_numbers(rows, last_lines))))
+    rows = export_rows(inputs.measurements(), export_plan(inputs, lines, now), lines).checkpoint(eager=True)
+    append_to_files(inputs, files, rows, lines)
     return files, rows
 
 
