@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from breathline.functions.values import lenient_number, normalized_title
 from breathline.operators import align
-from breathline.sources.tables import METRICS, STATION_COLUMNS
+from breathline.sources.tables import METRICS
 
 RESUME_GAP_MS = 60_000
 SERVICE_WINDOW_HOURS = 12
@@ -99,9 +99,14 @@ def in_range(resume: Column, stop: Column) -> Column:
     return (t >= F.unix_millis(resume)) & (t <= F.unix_millis(stop))
 
 
+def _rounded(number: Column, places: int) -> Column:
+    """Half-up rounding of a double's decimal digits; 20 decimals hold them all near a tie."""
+    return F.round(number.try_cast("decimal(38,20)"), places)
+
+
 def rounded_metric(value: Column) -> Column:
     """Zero becomes null, then half-up rounding to 2 decimals by decimal digits."""
-    return F.round(F.nullif(value, F.lit(0.0)).try_cast("decimal(38,10)"), 2)
+    return _rounded(F.nullif(value, F.lit(0.0)), 2)
 
 
 def coordinate(text: Column, rule: str) -> Column:
@@ -127,9 +132,9 @@ def candidate_rows(measurements: DataFrame, points: DataFrame, slot_maps: DataFr
     mapped = align.map_metrics(aligned, slot_maps)
     attrs = (points.where("pending").select(
         "station", "resume", "stop", normalized_title(F.col("title"), False).alias("session_name"),
-        F.round(coordinate(F.col("latitude"), coordinates).try_cast("decimal(38,10)"), 8)
+        _rounded(coordinate(F.col("latitude"), coordinates), 8)
         .alias("latitude"),
-        F.round(coordinate(F.col("longitude"), coordinates).try_cast("decimal(38,10)"), 8)
+        _rounded(coordinate(F.col("longitude"), coordinates), 8)
         .alias("longitude")))
     return (mapped.join(attrs, "station")
             .select("station", "session_name", "timestamp",
@@ -167,7 +172,3 @@ def accepted_rows(checked: DataFrame) -> DataFrame:
 def rejected_rows(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull()).select("station", "timestamp", "reason",
                                                               "detail")
-
-
-def ordered_station_columns(df: DataFrame) -> DataFrame:
-    return df.select(*STATION_COLUMNS)

@@ -39,7 +39,7 @@ def _candidates(from_start: bool, null_coordinates: bool = False) -> str:
         return (f"nullif({v}, 0.0)" if null_coordinates else f"coalesce({v}, 0.0)")
 
     def rnd(expr: str, places: int) -> str:
-        return f"round(try_cast(CAST({expr} AS VARCHAR) AS DECIMAL(38,10)), {places})"
+        return f"round(try_cast(CAST({expr} AS VARCHAR) AS DECIMAL(38,20)), {places})"
 
     metrics = ", ".join(f"{rnd(f'nullif(m.{x}, 0.0)', 2)} AS {x}, m.{x} AS raw_{x}"
                         for x in ["pm1", "temperature", "pm25", "pm10", "humidity"])

@@ -1,17 +1,18 @@
 """Jobs over the stored station table: column repairs, audits, reset and serving views.
 
-Repairs rewrite only the (station, month) partitions of the stations they fix,
-staging the new rows first.  Audits are single-scan aggregations.
+Repairs rewrite only the (station, month) partitions of the stations they fix.  Audits are single-scan aggregations.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from breathline.session import fresh_dir
 from breathline.sinks.station_table import StationTable
-from breathline.sources.tables import METRICS, STATION_COLUMNS, STATION_READINGS, read_table
+from breathline.sources.tables import METRICS, STATION_COLUMNS, read_table
 
 # Relabelling that turns the standalone slot order into the service order:
 # new column <- old column.
@@ -136,33 +137,31 @@ def latest_readings(spark: SparkSession, base_dir: str, k: int = 10) -> DataFram
             .select(*STATION_COLUMNS, "rank"))
 
 
-def create_serving_views(spark: SparkSession, devices: DataFrame, table: StationTable) -> None:
-    """One temporary view per registered station, named by its table name.
+def create_serving_views(spark: SparkSession, devices: DataFrame, table: StationTable) -> list[str]:
+    """One view per registered station in the session's catalog, named by its table name.
 
-    Views are defined over the table's files by SQL text, so they are
-    re-resolved on use and reflect later writes.
+    A view reads the table's newest state on every use, also after a reset, and
+    lasts as long as the catalog: with a metastore, beyond this session.
+    Returns the view names.
     """
-    if table.exists() and table.has_data():
-        source = f"parquet.`{table.path}`"
-    else:
-        # An emptied table has no files to read a schema from: expose typed empty
-        # rows until the next load re-creates the views.
-        cols = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}"
-                         for f in STATION_READINGS.fields)
-        source = f"(SELECT {cols} WHERE false)"
+    names = []
     for row in devices.select("table_name", "station").collect():
-        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{row['table_name']}` AS "
-                  f"SELECT {', '.join(STATION_COLUMNS)} FROM {source} "
-                  f"WHERE station = {int(row['station'])}")
+        text = table.table.view_text(STATION_COLUMNS, f"r.station = {int(row['station'])}")
+        name = row["table_name"].replace("`", "``")
+        spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS {text}")
+        names.append(row["table_name"])
+    return names
 
 
 def serving_views(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
-    """Create the per-station views and return what they expose, labelled by view name."""
+    """Create the per-station views and return what they show, labelled by view name."""
     table = _managed_copy(spark, base_dir, target)
-    devices = read_table(spark, base_dir, "devices")
-    create_serving_views(spark, devices, table)
-    names = devices.select(F.col("table_name").alias("view_name"), "station")
-    return table.read().join(names, "station").select("view_name", *STATION_COLUMNS)
+    names = create_serving_views(spark, read_table(spark, base_dir, "devices"), table)
+    shown = [spark.table(f"`{name.replace('`', '``')}`").select(F.lit(name).alias("view_name"), *STATION_COLUMNS)
+             for name in names]
+    if not shown:
+        return table.read().limit(0).select(F.lit("").alias("view_name"), *STATION_COLUMNS)
+    return reduce(DataFrame.unionByName, shown)
 
 
 def reset_station_tables(spark: SparkSession, base_dir: str, rebuild: bool = False,

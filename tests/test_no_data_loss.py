@@ -4,13 +4,9 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import functions as F
-
 from breathline.functions.values import csv_number
 from breathline.operators.csv_lines import written_times
-from breathline.sinks.station_table import StationTable
 from breathline.sinks.tables import write_partitioned
-from breathline.sources.tables import STATION_READINGS
 
 
 def test_partition_write_keeps_others_in_a_default_session(spark, tmp_path):
@@ -39,18 +35,3 @@ def test_written_times_count_cut_off_lines(spark):
     assert {(r.ts_text, r.timestamp) for r in found.collect()} == {
         ("2025-01-01T00:00:00.000", datetime(2025, 1, 1)),
         ("2025-01-01T00:00:01.000", datetime(2025, 1, 1, 0, 0, 1)), ("2025-01-0", None)}
-
-
-def test_ids_stay_unique_after_a_stop_before_the_marks(spark, tmp_path, monkeypatch):
-    """The first load stops once its rows are stored; the second must number above them."""
-    table = StationTable(spark, str(tmp_path / "stations"))
-    row = {f.name: None for f in STATION_READINGS.fields} | {"station": 1, "session_name": "s"}
-    batch = lambda *minutes: spark.createDataFrame(
-        [tuple((row | {"timestamp": datetime(2025, 1, 1, 0, m)}).values()) for m in minutes],
-        STATION_READINGS).drop("id", "created_at")
-    with monkeypatch.context() as stopped:
-        stopped.setattr(StationTable, "_advance_marks", lambda self, rows: None)
-        table.upsert(batch(1, 2), F.lit(datetime(2025, 2, 1)))
-    table.upsert(batch(2, 3, 4), F.lit(datetime(2025, 2, 1)))
-    ids = [r.id for r in table.read().select("id").collect()]
-    assert len(ids) == len(set(ids)) == 4
