@@ -80,6 +80,14 @@ def plan_windows(points: DataFrame, hours: int = SERVICE_WINDOW_HOURS) -> DataFr
                     "resume", "stop"))
 
 
+def range_requests(windows: DataFrame, slots: DataFrame) -> DataFrame:
+    """One request per planned window and distinct stream id; bounds in epoch milliseconds."""
+    streams = slots.where(F.col("stream_id").isNotNull()).select("station", "stream_id").distinct()
+    return windows.join(streams, "station").select(
+        "station", "window_no", "stream_id", F.unix_millis("window_start").alias("req_start"),
+        F.unix_millis("window_end").alias("req_end"), (F.col("window_end") == F.col("stop")).alias("last"))
+
+
 def window_of(time_ms: Column, resume: Column, stop: Column, hours: int) -> Column:
     """1-based window number of a time inside [resume, stop]; stop falls in the last window."""
     width_ms = hours * 3600 * 1000

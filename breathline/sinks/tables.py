@@ -88,8 +88,3 @@ def upsert_partitions(spark: SparkSession, path: str, batch: DataFrame, partitio
     staged = (spark.read.schema(schema) if schema is not None else spark.read).parquet(staging)
     write_partitioned(staged, path, partition_cols, sort_cols=sort_cols)
     return staged
-
-
-def replace_small_table(spark: SparkSession, path: str, rows: list, schema) -> None:
-    """Overwrite a tiny control table (such as a cursor) from driver-side rows."""
-    spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(path)

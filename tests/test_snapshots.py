@@ -105,3 +105,18 @@ def test_ids_given_with_a_batch_are_kept(spark, tmp_path):
 def test_metrics_are_rounded_once(spark, value, rounded):
     from breathline.operators.backfill import rounded_metric
     assert str(spark.range(1).select(rounded_metric(F.lit(value))).first()[0]) == rounded
+
+
+def test_a_stop_during_a_sync_keeps_the_last_cursor(spark, sf001, tmp_path, monkeypatch):
+    """Every write of a sync may be its last; the next run ends with what an undisturbed one stores."""
+    from breathline.plans import keyed
+    from breathline.sinks.readings import ReadingsStore
+    store, whole = (ReadingsStore(spark, str(tmp_path / name)) for name in "ab")
+    step = 1
+    while stopped_at(monkeypatch, step, lambda: keyed.keyed_sync(spark, sf001, store.root)):
+        assert store.cursor().count() in (0, 3) and store.readings().count() >= 0
+        step += 1
+    keyed.keyed_sync(spark, sf001, whole.root)
+    assert step > 3 and store.cursor().collect() == whole.cursor().collect()
+    assert store.readings().count() == whole.readings().count() > 0
+    assert store.readings().exceptAll(whole.readings()).count() == 0
