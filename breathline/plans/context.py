@@ -1,7 +1,8 @@
 """Shared inputs of the station jobs, built lazily from the raw tables.
 
 A job creates one ``StationInputs`` and asks for the pieces it needs; each is a
-lazy DataFrame, so unused pieces cost nothing and Catalyst sees one plan.
+lazy DataFrame, so unused pieces cost nothing; only the small stream dimension is
+written before it meets the measurements.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from breathline.operators import align, sessions
+from breathline.operators.common import with_known_size
 from breathline.sources.tables import Tables
 
 # Run time used when a caller passes none, so reruns are reproducible.  Jobs
@@ -57,9 +59,14 @@ class StationInputs:
     def slots(self) -> DataFrame:
         return sessions.chosen_stream_slots(self.choice, self.tables.slot_maps)
 
+    @cached_property
+    def streams(self) -> DataFrame:
+        """(stream_id, station, slot) of chosen streams, written once so that measurements need no shuffle."""
+        return with_known_size(align.stream_dimension(self.slots))
+
     def measurements(self, extra: list[str] | None = None) -> DataFrame:
         """Valid measurements of chosen streams with station and slot."""
-        return align.chosen_measurements(self.tables.measurements, self.slots, extra)
+        return align.chosen_measurements(self.tables.measurements, self.streams, extra)
 
     def aligned(self, by_second: bool = False) -> DataFrame:
         """Wide rows per station and millisecond (or whole second), time as timestamp."""

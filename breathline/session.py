@@ -21,9 +21,10 @@ REQUIRED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # Broadcast only sides measured (at runtime) or estimated (from file sizes)
-    # below these bounds; larger sides are joined with a shuffle.
+    # below these bounds; larger sides are joined with a shuffle.  File sizes are
+    # those of compressed columns, several times smaller than the rows in memory.
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
-    "spark.sql.autoBroadcastJoinThreshold": "32MB",
+    "spark.sql.autoBroadcastJoinThreshold": "8MB",
 }
 
 
