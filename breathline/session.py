@@ -56,12 +56,14 @@ def apply_required_conf(spark: SparkSession) -> None:
 def work_root(spark: SparkSession) -> str:
     """Shared folder for staging tables, sinks and streaming checkpoints.
 
-    The cluster names it in ``spark.checkpoint.dir``.  Where that is unset the
-    session's warehouse folder is used, which on a cluster is shared storage as
-    well.  The same folder backs ``DataFrame.checkpoint()``.
+    The cluster names it in ``spark.checkpoint.dir``.  Only a local session may do
+    without: its warehouse folder is used then, which on a cluster could be each
+    machine's own.  The same folder backs ``DataFrame.checkpoint()``.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_breathline"
     root = root.rstrip("/")
     sc = spark.sparkContext
