@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from breathline.llm.arrow_text import BASE, mix, slices, words_of
+from breathline.llm.packed_text import packed_numbers, unpacked_numbers
 from breathline.session import fresh_dir
 
 PART_TOKENS = 4_000_000
@@ -58,19 +59,6 @@ CODED = ("kind int, part long, doc_id long, held_out boolean, ids binary, key lo
          "word binary")
 
 
-def packed(values: np.ndarray) -> bytes:
-    """Numbers, compressed byte place by byte place."""
-    places = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T)
-    return pa.compress(places.tobytes(), codec="zstd", asbytes=True)
-
-
-def unpacked(data: bytes, n: int, kind: type) -> np.ndarray:
-    """Numbers of packed()."""
-    size = np.dtype(kind).itemsize
-    places = pa.decompress(data, decompressed_size=n * size, codec="zstd", asbytes=True)
-    return np.ascontiguousarray(np.frombuffer(places, np.uint8).reshape(size, n).T).view(kind).ravel()
-
-
 def pair_keys(before: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """48-bit key of each word with the one before it."""
     return mix(before * np.uint64(BASE) + keys) >> np.uint64(16)
@@ -147,9 +135,9 @@ def coded_parts(docs: DataFrame, bucket_bits: int) -> DataFrame:
             by_place = keys[order]
             yield pa.RecordBatch.from_arrays([
                 kind(LINKS, 1), pa.array([part]), none(pa.int64(), 1), none(pa.bool_(), 1),
-                pa.array([packed(np.diff(links, prepend=np.uint64(0)))], pa.binary()), none(pa.int64(), 1),
+                pa.array([packed_numbers(np.diff(links, prepend=np.uint64(0)))], pa.binary()), none(pa.int64(), 1),
                 pa.array([len(by_place)], pa.int32()), pa.array([len(links)]),
-                pa.array([packed(by_place)], pa.binary()),
+                pa.array([packed_numbers(by_place)], pa.binary()),
             ], names=list(schema))
             pairs = pair_keys(*(by_place[at] for at in unlinked(links)))
             sort = np.argsort(pairs, kind="stable")
@@ -159,10 +147,10 @@ def coded_parts(docs: DataFrame, bucket_bits: int) -> DataFrame:
             n = len(cuts) - 1
             yield pa.RecordBatch.from_arrays([
                 kind(PAIRS, n), pa.array(np.full(n, part)), none(pa.int64(), n), none(pa.bool_(), n),
-                pa.array([packed(np.diff(pairs[a:b], prepend=np.uint64(0))) for a, b in zip(cuts, cuts[1:])],
+                pa.array([packed_numbers(np.diff(pairs[a:b], prepend=np.uint64(0))) for a, b in zip(cuts, cuts[1:])],
                          pa.binary()), none(pa.int64(), n), pa.array(np.arange(n, dtype=np.int32)),
                 pa.array(np.diff(cuts)),
-                pa.array([packed(count[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary()),
+                pa.array([packed_numbers(count[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary()),
             ], names=list(schema))
 
         for piece in slices(batches):
@@ -190,14 +178,15 @@ def pair_counts(pairs: DataFrame) -> DataFrame:
     """
 
     def add(rows: pd.DataFrame) -> pd.DataFrame:
-        keys = [np.cumsum(unpacked(k, n, np.uint64), dtype=np.uint64) for k, n in zip(rows["ids"], rows["n"])]
-        counts = [unpacked(c, n, np.uint32) for c, n in zip(rows["word"], rows["n"])]
+        keys = [np.cumsum(unpacked_numbers(k, n, np.uint64), dtype=np.uint64)
+                for k, n in zip(rows["ids"], rows["n"])]
+        counts = [unpacked_numbers(c, n, np.uint32) for c, n in zip(rows["word"], rows["n"])]
         _, first, inverse = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
         total = 2 * np.bincount(inverse, np.concatenate(counts))[inverse].astype(np.uint32)
         total[first] += 1
         ends = np.cumsum(rows["n"].to_numpy())
         return rows[["part", "local", "n"]].assign(
-            word=[packed(total[b - n:b]) for b, n in zip(ends, rows["n"])])
+            word=[packed_numbers(total[b - n:b]) for b, n in zip(ends, rows["n"])])
 
     return (pairs.where("n > 0").select("part", "local", "n", "ids", "word").groupBy("local")
             .applyInPandas(add, "part long, local int, n long, word binary"))
@@ -218,11 +207,11 @@ def seat_pairs(links: DataFrame, counts: DataFrame) -> DataFrame:
     def seat(rows: pa.Table) -> pa.Table:
         rows = sorted(rows.to_pylist(), key=lambda r: (r["ids"] is None, r["local"]))
         own, told = rows[0], rows[1:]
-        keys = unpacked(own["word"], own["local"], np.uint64)
-        before, after = unlinked(np.cumsum(unpacked(own["ids"], own["n"], np.uint64), dtype=np.uint64))
+        keys = unpacked_numbers(own["word"], own["local"], np.uint64)
+        before, after = unlinked(np.cumsum(unpacked_numbers(own["ids"], own["n"], np.uint64), dtype=np.uint64))
         count = np.empty(own["n"], dtype=np.uint32)
         count[np.argsort(pair_keys(keys[before], keys[after]), kind="stable")] = np.concatenate(
-            [unpacked(r["word"], r["n"], np.uint32) for r in told])
+            [unpacked_numbers(r["word"], r["n"], np.uint32) for r in told])
         mine = (count & 1 == 1) & (count > 1)
         count >>= 1
         once, again = mine & (count == 1), np.flatnonzero(mine & (count > 1))
@@ -235,7 +224,7 @@ def seat_pairs(links: DataFrame, counts: DataFrame) -> DataFrame:
             [pa.array(columns[f.name], f.type) if f.name in columns
              else pa.nulls(len(next(iter(columns.values()))), f.type) for f in schema], schema=schema)
         return pa.concat_tables([
-            table(part=[own["part"]], ids=[own["ids"]], word=[packed(count)], n=[own["n"]]),
+            table(part=[own["part"]], ids=[own["ids"]], word=[packed_numbers(count)], n=[own["n"]]),
             table(before=signed[before[again]], key=signed[after[again]], n=count[again].astype(np.int64)),
             table(key=signed[used], **dict(zip(schema.names[-4:], (x[used] for x in sums)))),
         ])
@@ -549,8 +538,8 @@ def score_texts(docs: DataFrame, held_out) -> DataFrame:
         words, own = known[known["ids"].isna()].sort_values("local"), known[known["ids"].notna()].iloc[0]
         keys, total = words["key"].to_numpy(np.int64), words["total"].to_numpy(np.float64)
         base = np.log10((total + 1) / (tokens + distinct + 1))
-        links = np.cumsum(unpacked(own["ids"], int(own["total"]), np.uint64), dtype=np.uint64)
-        count = unpacked(own["word"], int(own["total"]), np.uint32).astype(np.float64)
+        links = np.cumsum(unpacked_numbers(own["ids"], int(own["total"]), np.uint64), dtype=np.uint64)
+        count = unpacked_numbers(own["word"], int(own["total"]), np.uint32).astype(np.float64)
         before, after = unlinked(links)
         discount = words["discount"].to_numpy(np.float64)[before]
         p = np.zeros(len(links))

@@ -1,9 +1,10 @@
-"""Document texts compressed for a shuffle: half the bytes of Spark's own block compression."""
+"""Texts and numbers compressed for a shuffle: half the bytes of Spark's own block compression."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -36,3 +37,16 @@ def with_plain_text(batch: pa.RecordBatch) -> pa.RecordBatch:
     texts = [unpacked(t, n) for t, n in zip(batch.column("text").to_pylist(),
                                             batch.column("n_bytes").to_pylist())]
     return batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.large_binary()))
+
+
+def packed_numbers(values: np.ndarray) -> bytes:
+    """Numbers, compressed byte place by byte place."""
+    places = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T)
+    return pa.compress(places.tobytes(), codec="zstd", asbytes=True)
+
+
+def unpacked_numbers(data: bytes, n: int, kind: type) -> np.ndarray:
+    """Numbers of packed_numbers()."""
+    size = np.dtype(kind).itemsize
+    places = pa.decompress(data, decompressed_size=n * size, codec="zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(places, np.uint8).reshape(size, n).T).view(kind).ravel()

@@ -4,7 +4,8 @@ Documents with equal sets form one class. Of each set only the first entries, in
 order that puts frequent shingles last, take part in the search: with a similarity
 of t, 1 - t + SPARE of a set must hold at least t * SPARE entries of any similar
 set. Classes with fewer repeated entries leave; the others form a block where they
-share an entry, directly or through others. Within a block the overlaps of
+share an entry, directly or through others. Entries cross the network once, packed, and only
+those that several classes have come back as rows. Within a block the overlaps of
 all sets are one sparse product of the document by shingle incidence with its
 transpose, added up a band of columns at a time; sets that can no longer reach
 the overlap that their size demands leave the product early. Only links that join
@@ -13,6 +14,7 @@ something new are kept, never all pairs.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +25,8 @@ from pyspark.sql import functions as F
 
 from breathline.llm.arrow_text import mix, shingles_of, slices, words_of
 from breathline.llm.components import connected_components
-from breathline.llm.packed_text import with_packed_text, with_plain_text
+from breathline.llm.packed_text import (packed_numbers, unpacked_numbers, with_packed_text,
+                                        with_plain_text)
 from breathline.session import fresh_dir
 
 SHINGLE_WORDS = 5
@@ -31,7 +34,10 @@ PERCENT = 80
 SPARE = 5               # per cent of a set that is searched beyond the least that finds a link
 FREQUENT = 100_000      # entries of the table that puts frequent shingles last
 COUNTED_AT_ONCE = 4_000_000
+PART_ENTRIES = 2_000_000  # entries packed together, and of one range of shingles
 PRUNINGS = 2
+PARTS = pa.schema({"home": pa.string(), "n": pa.int64(), "n_keys": pa.int64(), "shingles": pa.binary(),
+                   "owners": pa.binary(), "keys": pa.binary(), "needed": pa.binary()})
 LAST_ID = (1 << 63) - 1  # stands for a missing id
 BLOCK = 1_024           # sets on each side of one product
 COLUMNS = 4_096         # shingles of one band
@@ -113,6 +119,84 @@ def shingle_digests(docs: DataFrame, k: int, percent: int) -> DataFrame:
         digest, "doc_id long, n_shingles long, set_key long, rarest array<long>, needed long")
 
 
+def entry_parts(digests: DataFrame, ranges: int) -> DataFrame:
+    """The entries of all classes in packed rows, in order of their shingles.
+
+    An entry is a shingle, its class and the entries that a link of the class needs.
+    What several classes of one part have is known to be shared: it goes into a row
+    of its own, and the part's range of shingles gets it only once. So a range holds
+    an entry once per part, however many documents have it.
+    """
+    borders = np.array([(i << 64) // ranges for i in range(1, ranges)], dtype=np.uint64)
+
+    def row(home: str, shingles: np.ndarray, keys: np.ndarray, needed: np.ndarray) -> dict:
+        own, at, owner = np.unique(keys, return_index=True, return_inverse=True)
+        return {"home": home, "n": len(shingles), "n_keys": len(own),
+                "shingles": packed_numbers(np.diff(shingles, prepend=np.uint64(0))),
+                "owners": packed_numbers(owner.astype(np.uint32)),
+                "keys": packed_numbers(own), "needed": packed_numbers(needed[at])}
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple] = []
+        size = 0
+
+        def flush() -> pa.RecordBatch:
+            shingles, keys, needed = map(np.concatenate, zip(*held))
+            order = np.lexsort((keys, shingles))
+            shingles, keys, needed = shingles[order], keys[order], needed[order]
+            first = np.append(True, shingles[1:] != shingles[:-1])
+            new = first | np.append(True, keys[1:] != keys[:-1])
+            shingles, keys, needed, first = shingles[new], keys[new], needed[new], first[new]
+            shared = ~first | ~np.append(first[1:], True)
+            rows = [row(uuid.uuid4().hex, shingles[shared], keys[shared], needed[shared])] if shared.any() else []
+            shingles, keys, needed = shingles[first], keys[first], needed[first]
+            cuts = [0, *np.searchsorted(shingles, borders), len(shingles)]
+            rows += [row(str(i), shingles[a:b], keys[a:b], needed[a:b])
+                     for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+            return pa.RecordBatch.from_pylist(rows, PARTS)
+
+        for batch in batches:
+            lists = batch.column("rarest")
+            sizes = np.diff(lists.offsets.to_numpy())
+            held.append((lists.flatten().to_numpy().view(np.uint64),
+                         np.repeat(batch.column("set_key").to_numpy(), sizes),
+                         np.repeat(batch.column("needed").to_numpy(), sizes)))
+            size += len(held[-1][0])
+            if size >= PART_ENTRIES:
+                yield flush()
+                held, size = [], 0
+        if size:
+            yield flush()
+
+    return (digests.where("set_key is not null").select("set_key", "needed", "rarest")
+            .mapInArrow(pack, "home string, n long, n_keys long, shingles binary, owners binary, "
+                              "keys binary, needed binary"))
+
+
+def shared_entries(digests: DataFrame) -> DataFrame:
+    """Entries (shingle, set_key, needed) that several classes have; some may come twice."""
+    total = digests.agg(F.sum(F.size("rarest"))).first()[0] or 0
+
+    def find(parts: pa.Table) -> pa.Table:
+        found = []
+        for p in parts.to_pylist():
+            owner = unpacked_numbers(p["owners"], p["n"], np.uint32)
+            found.append((np.cumsum(unpacked_numbers(p["shingles"], p["n"], np.uint64)),
+                          unpacked_numbers(p["keys"], p["n_keys"], np.int64)[owner],
+                          unpacked_numbers(p["needed"], p["n_keys"], np.int64)[owner]))
+        shingles, keys, needed = map(np.concatenate, zip(*found))
+        order = np.argsort(shingles, kind="stable")
+        shingles, keys, needed = shingles[order], keys[order], needed[order]
+        start = np.flatnonzero(np.append(True, shingles[1:] != shingles[:-1]))
+        several = np.minimum.reduceat(keys, start) != np.maximum.reduceat(keys, start)
+        keep = np.repeat(several, np.diff(np.append(start, len(shingles))))
+        return pa.table({"shingle": shingles[keep].view(np.int64), "set_key": keys[keep],
+                         "needed": needed[keep]})
+
+    return (entry_parts(digests, max(1, -(-total // PART_ENTRIES))).groupBy("home")
+            .applyInArrow(find, "shingle long, set_key long, needed long"))
+
+
 def repeated_entries(entries: DataFrame) -> DataFrame:
     """Entries that several classes have, of classes with as many of them as a link needs.
 
@@ -211,7 +295,7 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, k: int = SHINGLE_WOR
     shingle_digests(docs, k, percent).write.parquet(folder)
     digests = spark.read.parquet(folder)
 
-    entries = digests.select(F.explode("rarest").alias("shingle"), "set_key", "needed")
+    entries = shared_entries(digests)
     for _ in range(PRUNINGS):
         entries = repeated_entries(entries).checkpoint()
     blocks = connected_components(entries.select("set_key", "first"), "set_key", "first")

@@ -51,6 +51,21 @@ def test_shingle_groups_match_brute_force(table, corpus):
     assert shingle_join.similar_groups(table([])).count() == 0
 
 
+def test_shared_entries_of_many_small_parts(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "PART_ENTRIES", 50)
+    draw = random.Random(4)
+    sets = {key: draw.sample(range(-400, 400), 8) for key in range(-60, 60)}
+    for key in sets:
+        if key % 3 == 0:  # an entry that a third of all classes have
+            sets[key][0] = 7_000
+    rows = [(key, abs(key) % 5, entries) for key, entries in sets.items() for _ in range(1 + key % 2)]
+    classes = Counter(e for entries in sets.values() for e in set(entries))
+    want = {(e, key, abs(key) % 5) for key, entries in sets.items() for e in entries if classes[e] > 1}
+    digests = spark.createDataFrame(rows + [(None, 0, [])], "set_key long, needed long, rarest array<long>")
+    assert set(map(tuple, shingle_join.shared_entries(digests.repartition(7)).collect())) == want
+    assert shingle_join.shared_entries(digests.limit(0)).count() == 0
+
+
 def test_overlap_product_in_many_bands(monkeypatch):
     monkeypatch.setattr(shingle_join, "COLUMNS", 7)
     draw = np.random.default_rng(1)
