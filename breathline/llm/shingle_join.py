@@ -3,8 +3,10 @@
 Documents with equal sets form one class. Of each set only the first entries, in an
 order that puts frequent shingles last, take part in the search: with a similarity
 of t, 1 - t + SPARE of a set must hold at least t * SPARE entries of any similar
-set. Classes with fewer repeated entries leave; the others form a block where they
-share an entry, directly or through others. Entries cross the network once, packed, and only
+set. Classes with fewer repeated entries leave. Of the others' entries only so many,
+again with frequent ones last, decide who can meet: any two similar sets have one of
+these in common, and classes joined by them, directly or through others, form a block.
+A passage that many texts quote comes last and so rarely joins blocks. Entries cross the network once, packed, and only
 those that several classes have come back as rows. Within a block the overlaps of
 all sets are one sparse product of the document by shingle incidence with its
 transpose, added up a band of columns at a time; sets that can no longer reach
@@ -20,14 +22,13 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from breathline.llm.arrow_text import mix, shingles_of, slices, words_of
 from breathline.llm.components import connected_components
-from breathline.llm.packed_text import (packed_numbers, unpacked_numbers, with_packed_text,
-                                        with_plain_text)
-from breathline.session import fresh_dir
+from breathline.llm.packed_text import packed_numbers, unpacked, unpacked_numbers, with_packed_text
+from breathline.session import fresh_dir, work_root
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -35,7 +36,6 @@ SPARE = 5               # per cent of a set that is searched beyond the least th
 FREQUENT = 100_000      # entries of the table that puts frequent shingles last
 COUNTED_AT_ONCE = 4_000_000
 PART_ENTRIES = 2_000_000  # entries packed together, and of one range of shingles
-PRUNINGS = 2
 PARTS = pa.schema({"home": pa.string(), "n": pa.int64(), "n_keys": pa.int64(), "shingles": pa.binary(),
                    "owners": pa.binary(), "keys": pa.binary(), "needed": pa.binary()})
 LAST_ID = (1 << 63) - 1  # stands for a missing id
@@ -87,39 +87,58 @@ def frequent_shingles(docs: DataFrame, k: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[order], top["n"].to_numpy(np.int64)[order]
 
 
-def shingle_digests(docs: DataFrame, k: int, percent: int) -> DataFrame:
-    """Per document: n_shingles, set_key (null without words) and its rarest shingles.
+def shingle_digests(docs: DataFrame, k: int) -> DataFrame:
+    """Per document: doc_id, text_key, n_shingles and set_key (null without words)."""
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            sets = distinct_shingles(part.column("text"), k)
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), part.column("text_key"), pa.array(map(len, sets), pa.int64()),
+                 pa.array(map(set_key, sets), pa.int64())],
+                names=["doc_id", "text_key", "n_shingles", "set_key"])
+
+    return docs.select("doc_id", "text_key", "text").mapInArrow(
+        digest, "doc_id long, text_key long, n_shingles long, set_key long")
+
+
+def set_key(shingles: np.ndarray) -> int | None:
+    """One number for a set of shingles; none for an empty set."""
+    if not len(shingles):
+        return None
+    return int(mix(shingles.sum(keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0])
+
+
+def rarest_shingles(docs: DataFrame, k: int, percent: int) -> DataFrame:
+    """Per document with words: set_key and its rarest shingles.
 
     A similar set has at least `needed` of these among its own.
     """
     hashes, counts = frequent_shingles(docs, k)
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            sets = distinct_shingles(part.column("text"), k)
-            sizes = [len(s) for s in sets]
-            keys = [None if not len(s) else int(mix(s.sum(keepdims=True) + np.uint64(len(s)))
-                                                .view(np.int64)[0]) for s in sets]
+            sets = [s for s in distinct_shingles(part.column("text"), k) if len(s)]
             rarest = []
             for s in sets:
                 keep = len(s) - ceil_percent(percent, len(s)) + ceil_percent(SPARE, len(s))
-                if keep and len(hashes):
+                if len(hashes):
                     at = np.minimum(np.searchsorted(hashes, s), len(hashes) - 1)
                     s = s[np.argsort(np.where(hashes[at] == s, counts[at], 0), kind="stable")]
                 rarest.append(s[:keep])
-            ends = np.cumsum([0, *map(len, rarest)])
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
-                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
-                                          pa.array(np.concatenate(rarest).view(np.int64))),
-                 pa.array([ceil_percent(SPARE * percent, n, 10_000) for n in sizes], pa.int64())],
-                names=["doc_id", "n_shingles", "set_key", "rarest", "needed"])
+            if sets:
+                ends = np.cumsum([0, *map(len, rarest)])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(map(set_key, sets), pa.int64()),
+                     pa.array([ceil_percent(SPARE * percent, len(s), 10_000) for s in sets], pa.int64()),
+                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
+                                              pa.array(np.concatenate(rarest).view(np.int64)))],
+                    names=["set_key", "needed", "rarest"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        digest, "doc_id long, n_shingles long, set_key long, rarest array<long>, needed long")
+    return docs.select("text").mapInArrow(choose, "set_key long, needed long, rarest array<long>")
 
 
-def entry_parts(digests: DataFrame, ranges: int) -> DataFrame:
+def entry_parts(rarest: DataFrame, ranges: int) -> DataFrame:
     """The entries of all classes in packed rows, in order of their shingles.
 
     An entry is a shingle, its class and the entries that a link of the class needs.
@@ -168,14 +187,15 @@ def entry_parts(digests: DataFrame, ranges: int) -> DataFrame:
         if size:
             yield flush()
 
-    return (digests.where("set_key is not null").select("set_key", "needed", "rarest")
-            .mapInArrow(pack, "home string, n long, n_keys long, shingles binary, owners binary, "
-                              "keys binary, needed binary"))
+    return rarest.mapInArrow(pack, "home string, n long, n_keys long, shingles binary, owners binary, "
+                                   "keys binary, needed binary")
 
 
-def shared_entries(digests: DataFrame) -> DataFrame:
-    """Entries (shingle, set_key, needed) that several classes have; some may come twice."""
-    total = digests.agg(F.sum(F.size("rarest"))).first()[0] or 0
+def shared_entries(rarest: DataFrame, total: int) -> DataFrame:
+    """Entries (shingle, set_key, needed) that several classes have; some may come twice.
+
+    total: how many entries there are, about.
+    """
 
     def find(parts: pa.Table) -> pa.Table:
         found = []
@@ -193,22 +213,26 @@ def shared_entries(digests: DataFrame) -> DataFrame:
         return pa.table({"shingle": shingles[keep].view(np.int64), "set_key": keys[keep],
                          "needed": needed[keep]})
 
-    return (entry_parts(digests, max(1, -(-total // PART_ENTRIES))).groupBy("home")
+    return (entry_parts(rarest, max(1, -(-total // PART_ENTRIES))).groupBy("home")
             .applyInArrow(find, "shingle long, set_key long, needed long"))
 
 
-def repeated_entries(entries: DataFrame) -> DataFrame:
-    """Entries that several classes have, of classes with as many of them as a link needs.
+def meeting_places(entries: DataFrame) -> DataFrame:
+    """(set_key, first): classes that have an entry in common, each with the smallest of them.
 
-    Adds `first`, the smallest class with the entry.
+    Any two similar classes are joined by an entry, for both have it among their rarest.
+    entries: distinct shingle, set_key, needed; the shared entries of each class.
     """
-    shared = (entries.groupBy("shingle")
-              .agg(F.min("set_key").alias("first"), F.max("set_key").alias("last"))
-              .where("first != last").select("shingle", "first"))
-    found = (entries.select("shingle", "set_key", "needed").join(shared, "shingle").distinct())
-    enough = (found.groupBy("set_key").agg(F.count("*").alias("n"), F.first("needed").alias("least"))
-              .where("n >= least").select("set_key"))
-    return found.join(enough, "set_key")
+    work_root(entries.sparkSession)
+    counts = entries.groupBy("set_key").agg(F.count("*").alias("own"), F.first("needed").alias("least"))
+    entries = (entries.join(counts.where("own >= least"), "set_key")
+               .select("shingle", "set_key", (F.col("own") - F.col("least") + 1).alias("most")).checkpoint())
+    counts = entries.groupBy("shingle").agg(F.count("*").alias("n"))
+    order = Window.partitionBy("set_key").orderBy("n", "shingle")
+    rare = (entries.join(counts.where("n > 1"), "shingle").withColumn("place", F.row_number().over(order))
+            .where("place <= most").select("shingle", "set_key").checkpoint())
+    first = rare.groupBy("shingle").agg(F.min("set_key").alias("first"))
+    return rare.join(first, "shingle").where("first != set_key").select("set_key", "first").distinct()
 
 
 def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -249,11 +273,11 @@ def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return group
 
 
-def block_links(members: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) that connect the sets of each block. members: block, set_key, shingles.
+def block_links(members: DataFrame, percent: int, k: int) -> DataFrame:
+    """Links (a, b) that connect the sets of each block. members: block, set_key, packed text.
 
     Small blocks share a task. A large one is cut into parts, of which every two
-    meet in a task of their own.
+    meet in a task of their own. Texts travel, being smaller than their shingles.
     """
     sizes = members.groupBy("block").agg(F.count("*").alias("n"))
     tasks = max(1, -(-members.count() // BLOCK))
@@ -269,67 +293,57 @@ def block_links(members: DataFrame, percent: int) -> DataFrame:
     def links(rows: pd.DataFrame) -> pd.DataFrame:
         out = []
         for _, own in rows.groupby(["block", "low", "high"], sort=False):
+            own = own.drop_duplicates("set_key")
             keys = own["set_key"].to_numpy()
             if len(keys) > 1:
-                sets = [np.frombuffer(s, dtype=np.uint64) for s in own["shingles"]]
+                texts = pa.array(map(unpacked, own["text"], own["n_bytes"]), pa.large_binary())
+                sets = [s for part in slices([pa.record_batch({"text": texts})])
+                        for s in distinct_shingles(part.column("text"), k)]
                 first = keys[linked_groups(sets, percent)]
                 out.append(pd.DataFrame({"a": keys, "b": first})[first != keys])
         return pd.concat(out) if out else pd.DataFrame({"a": [], "b": []}, dtype="int64")
 
-    return (placed.select("task", "block", "low", "high", "set_key", "shingles")
+    return (placed.select("task", "block", "low", "high", "set_key", "text", "n_bytes")
             .groupBy("task").applyInPandas(links, "a long, b long"))
 
 
 def similar_groups(docs: DataFrame, percent: int = PERCENT, k: int = SHINGLE_WORDS) -> DataFrame:
     """Group documents linked by a shingle Jaccard similarity of at least percent / 100.
 
-    Columns: doc_id, n_shingles and component_id, the smallest doc_id that is
-    reachable over links. Letters A-Z are lower-cased. A text of fewer than k words
-    is one shingle; null texts and texts without words have none and link with
-    nothing. Rows with one doc_id are separate documents; a null id is never a
-    component. Other columns are
-    ignored; an empty table gives an empty result.
+    Columns: doc_id, n_shingles, component_id (the smallest doc_id that is reachable
+    over links), text_key (xxhash64 of the text) and kept, which is true for one text
+    of each group: that of the smallest doc_id, null being the largest. Letters A-Z
+    are lower-cased. A text of fewer than k words is one shingle; null texts and texts
+    without words have none, link with nothing and are kept. Rows with one doc_id are
+    separate documents; a null id is never a component. Rows that repeat both id and
+    text are kept or not together. Other columns are ignored; an empty table gives an
+    empty result.
     """
     spark = docs.sparkSession
+    docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key"))
     folder = fresh_dir(spark, "shingle-digests")
-    shingle_digests(docs, k, percent).write.parquet(folder)
+    shingle_digests(docs, k).write.parquet(folder)
     digests = spark.read.parquet(folder)
-
-    entries = shared_entries(digests)
-    for _ in range(PRUNINGS):
-        entries = repeated_entries(entries).checkpoint()
-    blocks = connected_components(entries.select("set_key", "first"), "set_key", "first")
-    blocks = blocks.select(F.col("node").alias("set_key"), F.col("component").alias("block"))
-    classes = digests.where("set_key is not null").groupBy("set_key").agg(
-        F.min(F.coalesce("doc_id", F.lit(LAST_ID))).alias("first_id"))
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(map(with_plain_text, batches)):
-            sets = distinct_shingles(part.column("text"), k)
-            keys = pa.array([int(mix(s.sum(keepdims=True) + np.uint64(len(s))).view(np.int64)[0])
-                             if len(s) else None for s in sets], pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [part.column("block"), part.column("set_key"), keys,
-                 pa.array([s.tobytes() for s in sets], pa.binary())],
-                names=["block", "set_key", "found_key", "shingles"])
-
-    folder = fresh_dir(spark, "shingle-sets")
-    (with_packed_text(docs.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("first_id"), "text"))
-     .join(blocks.join(classes, "set_key"), "first_id").select("block", "set_key", "text", "n_bytes")
-     .mapInArrow(gather, "block long, set_key long, found_key long, shingles binary")
-     .where("set_key = found_key").dropDuplicates(["set_key"]).drop("found_key").write.parquet(folder))
-    links = block_links(spark.read.parquet(folder), percent)
-    joined = connected_components(links)
+    place = F.struct(F.coalesce("doc_id", F.lit(LAST_ID)).alias("id"), "text_key")
+    classes = digests.where("set_key is not null").groupBy("set_key").agg(F.min(place).alias("first_text"))
+
+    total = (digests.agg(F.sum("n_shingles")).first()[0] or 0) * (100 - percent + SPARE) // 100
+    entries = shared_entries(rarest_shingles(docs, k, percent), total).distinct()
+    blocks = connected_components(meeting_places(entries), "set_key", "first").toDF("set_key", "block")
+    chosen = blocks.join(classes, "set_key").select("block", "set_key", "first_text.*")
+    folder = fresh_dir(spark, "similar-texts")
+    (with_packed_text(docs.select(F.coalesce("doc_id", F.lit(LAST_ID)).alias("id"), "text_key", "text"))
+     .join(chosen, ["id", "text_key"]).select("block", "set_key", "text", "n_bytes").write.parquet(folder))
+    joined = connected_components(block_links(spark.read.parquet(folder), percent, k))
     named = joined.join(classes, F.col("node") == F.col("set_key")).select(
-        "set_key", "component", "first_id")
-    smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    own = classes.join(named.join(smallest, "component").select("set_key", "component_id"),
-                       "set_key", "left")
-    own = own.select("set_key", F.coalesce("component_id", "first_id").alias("component_id"))
+        "set_key", "component", "first_text")
+    smallest = named.groupBy("component").agg(F.min("first_text").alias("group_text"))
+    own = classes.join(named.join(smallest, "component").select("set_key", "group_text"), "set_key", "left")
+    own = own.select("set_key", F.coalesce("group_text", "first_text").alias("group_text"))
     return digests.join(own, "set_key", "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce(
-            "component_id", "doc_id")).alias("component_id"))
+            "group_text.id", "doc_id")).alias("component_id"), "text_key",
+        F.coalesce(place == F.col("group_text"), F.lit(True)).alias("kept"))
 
 
 def document_similarity_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

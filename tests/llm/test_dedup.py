@@ -47,7 +47,10 @@ def test_shingle_groups_match_brute_force(table, corpus):
                        default=None) for g in set(group)}
     want = Counter((i, len(s), smallest[g]) for i, s, g in zip(ids, sets, group) if i is not None)
     got = shingle_join.similar_groups(table(corpus))
-    assert Counter(map(tuple, got.where("doc_id is not null").collect())) == want
+    found = got.select("doc_id", "n_shingles", "component_id")
+    assert Counter(map(tuple, found.where("doc_id is not null").collect())) == want
+    kept = {r.text_key for r in got.where("kept and n_shingles > 0").collect()}
+    assert len(kept) == len({g for g, s in zip(group, sets) if s})
     assert shingle_join.similar_groups(table([])).count() == 0
 
 
@@ -59,11 +62,12 @@ def test_shared_entries_of_many_small_parts(spark, monkeypatch):
         if key % 3 == 0:  # an entry that a third of all classes have
             sets[key][0] = 7_000
     rows = [(key, abs(key) % 5, entries) for key, entries in sets.items() for _ in range(1 + key % 2)]
+    schema = "set_key long, needed long, rarest array<long>"
     classes = Counter(e for entries in sets.values() for e in set(entries))
     want = {(e, key, abs(key) % 5) for key, entries in sets.items() for e in entries if classes[e] > 1}
-    digests = spark.createDataFrame(rows + [(None, 0, [])], "set_key long, needed long, rarest array<long>")
-    assert set(map(tuple, shingle_join.shared_entries(digests.repartition(7)).collect())) == want
-    assert shingle_join.shared_entries(digests.limit(0)).count() == 0
+    rarest = spark.createDataFrame(rows, schema).repartition(7)
+    assert set(map(tuple, shingle_join.shared_entries(rarest, 1_000).collect())) == want
+    assert shingle_join.shared_entries(spark.createDataFrame([], schema), 0).count() == 0
 
 
 def test_overlap_product_in_many_bands(monkeypatch):
