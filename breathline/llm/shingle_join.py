@@ -6,7 +6,8 @@ of t, 1 - t + SPARE of a set must hold at least t * SPARE entries of any similar
 set. Classes with fewer repeated entries leave. Of the others' entries only so many,
 again with frequent ones last, decide who can meet: any two similar sets have one of
 these in common, and classes joined by them, directly or through others, form a block.
-A passage that many texts quote comes last and so rarely joins blocks. Entries cross the network once, packed, and only
+A passage that many texts quote comes last and so rarely joins blocks.
+Entries cross the network once, packed, and only
 those that several classes have come back as rows. Within a block the overlaps of
 all sets are one sparse product of the document by shingle incidence with its
 transpose, added up a band of columns at a time; sets that can no longer reach
@@ -17,7 +18,7 @@ something new are kept, never all pairs.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -42,6 +43,8 @@ LAST_ID = (1 << 63) - 1  # stands for a missing id
 BLOCK = 1_024           # sets on each side of one product
 COLUMNS = 4_096         # shingles of one band
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def ceil_percent(percent: int, n: int, whole: int = 100) -> int:
     """So many parts of n, rounded up."""
@@ -109,14 +112,14 @@ def set_key(shingles: np.ndarray) -> int | None:
     return int(mix(shingles.sum(keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0])
 
 
-def rarest_shingles(docs: DataFrame, k: int, percent: int) -> DataFrame:
-    """Per document with words: set_key and its rarest shingles.
+def rarest_shingles(docs: DataFrame, k: int, percent: int) -> Callable[[Batches], Batches]:
+    """Function from texts to rows of set_key and rarest shingles, one per text with words.
 
     A similar set has at least `needed` of these among its own.
     """
     hashes, counts = frequent_shingles(docs, k)
 
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def choose(batches: Batches) -> Batches:
         for part in slices(batches):
             sets = [s for s in distinct_shingles(part.column("text"), k) if len(s)]
             rarest = []
@@ -135,10 +138,10 @@ def rarest_shingles(docs: DataFrame, k: int, percent: int) -> DataFrame:
                                               pa.array(np.concatenate(rarest).view(np.int64)))],
                     names=["set_key", "needed", "rarest"])
 
-    return docs.select("text").mapInArrow(choose, "set_key long, needed long, rarest array<long>")
+    return choose
 
 
-def entry_parts(rarest: DataFrame, ranges: int) -> DataFrame:
+def entry_parts(rows: DataFrame, ranges: int, choose: Callable[[Batches], Batches]) -> DataFrame:
     """The entries of all classes in packed rows, in order of their shingles.
 
     An entry is a shingle, its class and the entries that a link of the class needs.
@@ -161,6 +164,7 @@ def entry_parts(rarest: DataFrame, ranges: int) -> DataFrame:
 
         def flush() -> pa.RecordBatch:
             shingles, keys, needed = map(np.concatenate, zip(*held))
+            held.clear()
             order = np.lexsort((keys, shingles))
             shingles, keys, needed = shingles[order], keys[order], needed[order]
             first = np.append(True, shingles[1:] != shingles[:-1])
@@ -174,7 +178,7 @@ def entry_parts(rarest: DataFrame, ranges: int) -> DataFrame:
                      for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
             return pa.RecordBatch.from_pylist(rows, PARTS)
 
-        for batch in batches:
+        for batch in choose(batches):
             lists = batch.column("rarest")
             sizes = np.diff(lists.offsets.to_numpy())
             held.append((lists.flatten().to_numpy().view(np.uint64),
@@ -183,17 +187,18 @@ def entry_parts(rarest: DataFrame, ranges: int) -> DataFrame:
             size += len(held[-1][0])
             if size >= PART_ENTRIES:
                 yield flush()
-                held, size = [], 0
+                size = 0
         if size:
             yield flush()
 
-    return rarest.mapInArrow(pack, "home string, n long, n_keys long, shingles binary, owners binary, "
+    return rows.mapInArrow(pack, "home string, n long, n_keys long, shingles binary, owners binary, "
                                    "keys binary, needed binary")
 
 
-def shared_entries(rarest: DataFrame, total: int) -> DataFrame:
+def shared_entries(rows: DataFrame, total: int, choose: Callable[[Batches], Batches] = iter) -> DataFrame:
     """Entries (shingle, set_key, needed) that several classes have; some may come twice.
 
+    rows: set_key, needed and rarest, or what `choose` makes them of in the same task.
     total: how many entries there are, about.
     """
 
@@ -213,7 +218,7 @@ def shared_entries(rarest: DataFrame, total: int) -> DataFrame:
         return pa.table({"shingle": shingles[keep].view(np.int64), "set_key": keys[keep],
                          "needed": needed[keep]})
 
-    return (entry_parts(rarest, max(1, -(-total // PART_ENTRIES))).groupBy("home")
+    return (entry_parts(rows, max(1, -(-total // PART_ENTRIES)), choose).groupBy("home")
             .applyInArrow(find, "shingle long, set_key long, needed long"))
 
 
@@ -328,7 +333,7 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, k: int = SHINGLE_WOR
     classes = digests.where("set_key is not null").groupBy("set_key").agg(F.min(place).alias("first_text"))
 
     total = (digests.agg(F.sum("n_shingles")).first()[0] or 0) * (100 - percent + SPARE) // 100
-    entries = shared_entries(rarest_shingles(docs, k, percent), total).distinct()
+    entries = shared_entries(docs.select("text"), total, rarest_shingles(docs, k, percent)).distinct()
     blocks = connected_components(meeting_places(entries), "set_key", "first").toDF("set_key", "block")
     chosen = blocks.join(classes, "set_key").select("block", "set_key", "first_text.*")
     folder = fresh_dir(spark, "similar-texts")
