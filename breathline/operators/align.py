@@ -63,13 +63,17 @@ def metric_slots(slot_maps: DataFrame) -> DataFrame:
     return per_station
 
 
-def map_metrics(aligned: DataFrame, slot_maps: DataFrame, keep_slots: bool = False) -> DataFrame:
-    """Rename slots to metrics through the station's slot map; unmapped slots are dropped."""
-    slots = F.array(*[F.col(c) for c in SLOT_COLUMNS])
-    mapped = aligned.join(metric_slots(slot_maps), "station", "left")
-    metric_cols = [F.get(slots, F.col(f"{m}_slot") - 1).alias(m) for m in METRICS]
-    base = [c for c in aligned.columns if keep_slots or c not in SLOT_COLUMNS]
-    return mapped.select(*base, *metric_cols)
+def align_metrics(tagged: DataFrame, slot_maps: DataFrame, key: Column, key_name: str) -> DataFrame:
+    """Wide rows: one per (station, key), each metric = latest-arriving value of its configured slot.
+
+    A slot may have any number.  Measurements of unmapped slots begin a row but
+    have no column in it.
+    """
+    order = arrival_order()
+    named = tagged.join(metric_slots(slot_maps), "station", "left")
+    aggs = [F.max_by(F.col("value"), F.when(F.col("slot") == F.col(f"{m}_slot"), order)).alias(m)
+            for m in METRICS]
+    return named.groupBy(F.col("station"), key.alias(key_name)).agg(*aggs)
 
 
 def melt_metrics(mapped: DataFrame, keys: list[str]) -> DataFrame:

@@ -136,8 +136,7 @@ def candidate_rows(measurements: DataFrame, points: DataFrame, slot_maps: DataFr
     """
     pend = pending_dimension(points)
     m = measurements.join(pend, "station").where(in_range(F.col("resume"), F.col("stop")))
-    aligned = align.align_slots(m, F.timestamp_millis("time"), "timestamp")
-    mapped = align.map_metrics(aligned, slot_maps)
+    mapped = align.align_metrics(m, slot_maps, F.timestamp_millis("time"), "timestamp")
     attrs = (points.where("pending").select(
         "station", "resume", "stop", normalized_title(F.col("title"), False).alias("session_name"),
         _rounded(coordinate(F.col("latitude"), coordinates), 8)

@@ -77,5 +77,5 @@ class StationInputs:
         return align.align_slots(m, F.timestamp_millis("time"), "time")
 
     def mapped(self) -> DataFrame:
-        """Millisecond-aligned rows with slots renamed to metrics (unmapped slots dropped)."""
-        return align.map_metrics(self.aligned(), self.tables.slot_maps)
+        """Wide rows per station and millisecond, one column per metric (unmapped slots dropped)."""
+        return align.align_metrics(self.measurements(), self.tables.slot_maps, F.timestamp_millis("time"), "time")

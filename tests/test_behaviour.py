@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from breathline.operators import align
 from breathline.operators import backfill as B
 from breathline.plans import backfill, history, sessions, stored
 from breathline.sinks.station_table import StationTable
@@ -158,3 +159,15 @@ def test_landing_delay_profile(spark, base):
     assert got[3013]["arrivals"] == 2
     expected_max = (W.ms(W.L3) - W.ms(W.T3B)) / 60_000
     assert abs(got[3011]["max_minutes"] - expected_max) < 1e-9
+
+
+def test_metrics_are_found_in_slots_of_any_number(spark):
+    arrived = [(3, 7, 1_000, 5.0, W.L1, 1, 0), (3, 7, 1_000, 6.0, W.L2, 2, 0), (3, 12, 1_000, 40.0, W.L1, 3, 0),
+               (3, 2, 2_000, 9.0, W.L1, 4, 0), (4, 7, 1_000, 1.0, W.L1, 5, 0)]
+    tagged = spark.createDataFrame(
+        arrived, "station int, slot int, time long, value double, landed_at timestamp, fetch_id long, pos int")
+    maps = spark.createDataFrame([(3, 7, "pm1"), (3, 12, "humidity")], "station int, slot int, metric string")
+    got = align.align_metrics(tagged, maps, F.col("time"), "time").select("station", "time", "pm1", "pm25", "humidity")
+    # slot 2 has no metric, and neither has station 4: their rows stay, without values
+    assert sorted(map(tuple, got.collect())) == [
+        (3, 1_000, 6.0, None, 40.0), (3, 2_000, None, None, None), (4, 1_000, None, None, None)]
