@@ -5,14 +5,14 @@ Repairs rewrite only the (station, month) partitions of the stations they fix.
 
 from __future__ import annotations
 
-from functools import reduce
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from breathline.session import fresh_dir
 from breathline.sinks.station_table import StationTable
-from breathline.sources.tables import METRICS, STATION_COLUMNS, read_table
+from breathline.sources.tables import METRICS, STATION_COLUMNS, STATION_READINGS, read_table
 
 # Relabelling that turns the standalone slot order into the service order:
 # new column <- old column.
@@ -137,31 +137,40 @@ def latest_readings(spark: SparkSession, base_dir: str, k: int = 10) -> DataFram
             .select(*STATION_COLUMNS, "rank"))
 
 
-def create_serving_views(spark: SparkSession, devices: DataFrame, table: StationTable) -> list[str]:
+def create_serving_views(spark: SparkSession, devices: DataFrame, table: StationTable) -> str:
     """One view per registered station in the session's catalog, named by its table name.
 
     A view reads the table's newest state on every use, also after a reset, and
-    lasts as long as the catalog: with a metastore, beyond this session.
-    Returns the view names.
+    lasts as long as the catalog: with a metastore, beyond this session.  Each one
+    filters a common view of all stations, whose name is returned.
+
+    Spark resolves a view's sources whenever it creates or drops one, which lists
+    all files of the table.  So the common view is empty while the others are made,
+    and only then reads the table: its files are listed once, not once per station.
     """
-    names = []
-    for row in devices.select("table_name", "station").collect():
-        text = table.table.view_text(STATION_COLUMNS, f"r.station = {int(row['station'])}")
-        name = row["table_name"].replace("`", "``")
-        spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS {text}")
-        names.append(row["table_name"])
-    return names
+    common = "station_rows_" + hashlib.sha256(table.root.encode()).hexdigest()[:16]
+    typed = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in STATION_READINGS.fields)
+    stations = [(f"`{r.table_name.replace('`', '``')}`", int(r.station))
+                for r in devices.select("table_name", "station").collect()]
+    spark.sql(f"CREATE OR REPLACE VIEW {common} AS SELECT {typed} WHERE false")
+    try:
+        for name, station in stations:
+            spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {common} WHERE station = {station}")
+    finally:  # views made before a failure work too
+        spark.sql(f"CREATE OR REPLACE VIEW {common} AS {table.table.view_text(STATION_COLUMNS)}")
+    return common
 
 
 def serving_views(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
-    """Create the per-station views and return what they show, labelled by view name."""
+    """Create the per-station views and return what they show, labelled by view name.
+
+    The rows come from the view that all of them filter, so one scan serves every station.
+    """
     table = _managed_copy(spark, base_dir, target)
-    names = create_serving_views(spark, read_table(spark, base_dir, "devices"), table)
-    shown = [spark.table(f"`{name.replace('`', '``')}`").select(F.lit(name).alias("view_name"), *STATION_COLUMNS)
-             for name in names]
-    if not shown:
-        return table.read().limit(0).select(F.lit("").alias("view_name"), *STATION_COLUMNS)
-    return reduce(DataFrame.unionByName, shown)
+    devices = read_table(spark, base_dir, "devices")
+    common = create_serving_views(spark, devices, table)
+    return (spark.table(common).join(devices.select(F.col("table_name").alias("view_name"), "station"), "station")
+            .select("view_name", *STATION_COLUMNS))
 
 
 def reset_station_tables(spark: SparkSession, base_dir: str, rebuild: bool = False,

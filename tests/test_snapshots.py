@@ -93,6 +93,19 @@ def test_views_are_typed_and_follow_the_table(spark, sf001, tmp_path):
     assert sorted(r.id for r in spark.table(name).collect()) == [1, 2, 3]  # ids start anew
 
 
+def test_views_show_their_station_and_list_the_files_once(spark, sf001, tmp_path, monkeypatch):
+    """The table's files are resolved for one view, however many stations are registered."""
+    texts, run = [], type(spark).sql
+    monkeypatch.setattr(type(spark), "sql", lambda self, text, *a, **k: texts.append(text) or run(self, text, *a, **k))
+    shown = stored.serving_views(spark, sf001, target=str(tmp_path))
+    monkeypatch.undo()
+    devices = read_table(spark, sf001, "devices").collect()
+    assert len(texts) > len(devices) > 1 and sum("parquet." in text for text in texts) == 1
+    rows = lambda df: sorted(map(tuple, df.select(*STATION_READINGS.fieldNames()).collect()), key=str)
+    for device in devices:
+        assert rows(spark.table(device.table_name)) == rows(shown.where(F.col("view_name") == device.table_name))
+
+
 def test_ids_given_with_a_batch_are_kept(spark, tmp_path):
     table = StationTable(spark, str(tmp_path))
     table.upsert(batch(spark, 1).withColumn("id", F.lit(40).cast("long")), F.lit(NOW).cast("timestamp"))
