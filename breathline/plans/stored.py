@@ -137,7 +137,8 @@ def latest_readings(spark: SparkSession, base_dir: str, k: int = 10) -> DataFram
             .select(*STATION_COLUMNS, "rank"))
 
 
-def create_serving_views(spark: SparkSession, devices: DataFrame, table: StationTable) -> str:
+def create_serving_views(spark: SparkSession, devices: DataFrame, table: StationTable,
+                         drop_first: bool = False) -> str:
     """One view per registered station in the session's catalog, named by its table name.
 
     A view reads the table's newest state on every use, also after a reset, and
@@ -155,6 +156,8 @@ def create_serving_views(spark: SparkSession, devices: DataFrame, table: Station
     spark.sql(f"CREATE OR REPLACE VIEW {common} AS SELECT {typed} WHERE false")
     try:
         for name, station in stations:
+            if drop_first:
+                spark.sql(f"DROP VIEW IF EXISTS {name}")
             spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {common} WHERE station = {station}")
     finally:  # views made before a failure work too
         spark.sql(f"CREATE OR REPLACE VIEW {common} AS {table.table.view_text(STATION_COLUMNS)}")
@@ -181,11 +184,8 @@ def reset_station_tables(spark: SparkSession, base_dir: str, rebuild: bool = Fal
     """
     table = _managed_copy(spark, base_dir, target)
     devices = read_table(spark, base_dir, "devices")
-    if rebuild:
-        for row in devices.select("table_name").collect():
-            spark.sql(f"DROP VIEW IF EXISTS `{row['table_name']}`")
     table.replace_all(table.read().limit(0))
-    create_serving_views(spark, devices, table)
+    create_serving_views(spark, devices, table, drop_first=rebuild)
     return row_counts(devices, table.read())
 
 
