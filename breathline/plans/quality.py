@@ -3,8 +3,7 @@
 Responses are delivered at least once: a replay repeats a ``(fetch_id, pos)``
 row verbatim and a re-fetch lands the same stream range under a new
 ``fetch_id``, sometimes with changed values.  These jobs measure both.  Each
-collapses copies with a partial aggregation on the full arrival key first, so
-a hot stream or response is combined map-side before any shuffle on a coarser
+collapses copies on the full arrival key first, before it groups by a coarser
 key.
 """
 
@@ -46,15 +45,19 @@ def measurement_validity_summary(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def refetch_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stream readings fetched more than once with different values, and the value kept."""
-    m = Tables(spark, base_dir).measurements
-    timed = m.where(F.col("time").isNotNull() & (F.col("time") != 0))
+    """Stream readings fetched more than once with different values, and the value kept.
+
+    Rows are shuffled once, by reading; copies and fetches are then grouped where they are.
+    """
+    m = Tables(spark, base_dir).measurements.select("stream_id", "time", "fetch_id", "pos", "value", "landed_at")
+    timed = m.where(F.col("time").isNotNull() & (F.col("time") != 0)).repartition("stream_id", "time")
     a = _arrivals(timed, ["stream_id", "time"], ["value", "landed_at"])
     order = arrival_order()
+    value = F.col("value") + F.lit(0.0)  # makes the two zeros one
     g = (a.groupBy("stream_id", "time")
          .agg(F.count(F.lit(1)).alias("arrivals"),
-              F.count_distinct("fetch_id").alias("fetches"),
-              (F.count_distinct("value") + F.max(F.col("value").isNull().cast("int")))
+              F.size(F.collect_set("fetch_id")).cast("long").alias("fetches"),
+              (F.size(F.collect_set(value)) + F.max(F.col("value").isNull().cast("int")))
               .alias("states"),
               F.min_by("value", order).alias("first_value"),
               F.max_by("value", order).alias("last_value")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from breathline.plans import history
+from breathline.plans import history, quality
 
 
 def test_measurements_stay_where_they_are(spark, sf001):
@@ -18,3 +18,9 @@ def test_measurements_stay_where_they_are(spark, sf001):
     assert plan.count("BroadcastExchange") == 1
     broadcast = plan[plan.index("BroadcastExchange"):]
     assert "measurements.parquet" not in broadcast and "dimension-" in broadcast
+
+
+def test_readings_are_shuffled_once(spark, sf001):
+    """Copies, fetches and values of a reading are all grouped after the same shuffle."""
+    plan = quality.refetch_conflicts(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Expand" not in plan
