@@ -16,6 +16,20 @@ from breathline.operators.common import arrival_order
 from breathline.sources.tables import Tables
 
 OVERFLOW_LIMIT = 1_000_000
+# Rows that one task groups.  Up to MOST_PARTS, Spark writes a shuffled row straight to its part's
+# file; above, each task holds its rows to sort them by part.
+PART_ROWS = 500_000
+MOST_PARTS = 200
+
+
+def _dealt(m: DataFrame, *keys: str) -> DataFrame:
+    """Rows dealt out by ``keys`` before they are grouped, in parts whose number follows the table's.
+
+    Nearly every arrival is a group of its own: grouping them before the shuffle, or in
+    parts that adaptive execution merges by their small compressed size, holds
+    millions of groups in one task.
+    """
+    return m.repartition(min(MOST_PARTS, m.count() // PART_ROWS + 1), *keys)
 
 
 def _arrivals(m: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
@@ -26,8 +40,8 @@ def _arrivals(m: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
 
 def measurement_validity_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per stream: rows, distinct arrivals and fetches, and validity counts over arrivals."""
-    m = Tables(spark, base_dir).measurements
-    a = _arrivals(m, ["stream_id"], ["time", "value"])
+    m = Tables(spark, base_dir).measurements.select("stream_id", "fetch_id", "pos", "time", "value")
+    a = _arrivals(_dealt(m, "stream_id", "fetch_id"), ["stream_id"], ["time", "value"])
     time_ok = F.col("time").isNotNull() & (F.col("time") != 0)
     valid = time_ok & F.col("value").isNotNull()
     return (a.groupBy("stream_id")

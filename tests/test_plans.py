@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
+
 from breathline.plans import history, quality
+from breathline.sources.tables import read_table
 
 
 def test_measurements_stay_where_they_are(spark, sf001):
@@ -24,3 +27,13 @@ def test_readings_are_shuffled_once(spark, sf001):
     """Copies, fetches and values of a reading are all grouped after the same shuffle."""
     plan = quality.refetch_conflicts(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "Expand" not in plan
+
+
+@pytest.mark.parametrize("query", [quality.measurement_validity_summary])
+def test_tasks_group_a_bounded_number_of_arrivals(spark, sf001, monkeypatch, query):
+    """Larger tables are grouped in more parts, which aren't merged again, and not before the shuffle."""
+    monkeypatch.setattr(quality, "PART_ROWS", 10_000)
+    plan = query(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    parts = read_table(spark, sf001, "measurements").count() // 10_000 + 1
+    deepest = plan[plan.rindex("Exchange"):]
+    assert parts > 4 and f", {parts}), REPARTITION_BY_NUM" in deepest and "Aggregate" not in deepest
