@@ -64,7 +64,7 @@ def refetch_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     Rows are shuffled once, by reading; copies and fetches are then grouped where they are.
     """
     m = Tables(spark, base_dir).measurements.select("stream_id", "time", "fetch_id", "pos", "value", "landed_at")
-    timed = m.where(F.col("time").isNotNull() & (F.col("time") != 0)).repartition("stream_id", "time")
+    timed = _dealt(m.where(F.col("time").isNotNull() & (F.col("time") != 0)), "stream_id", "time")
     a = _arrivals(timed, ["stream_id", "time"], ["value", "landed_at"])
     order = arrival_order()
     value = F.col("value") + F.lit(0.0)  # makes the two zeros one

@@ -29,7 +29,7 @@ def test_readings_are_shuffled_once(spark, sf001):
     assert plan.count("Exchange") == 1 and "Expand" not in plan
 
 
-@pytest.mark.parametrize("query", [quality.measurement_validity_summary])
+@pytest.mark.parametrize("query", [quality.measurement_validity_summary, quality.refetch_conflicts])
 def test_tasks_group_a_bounded_number_of_arrivals(spark, sf001, monkeypatch, query):
     """Larger tables are grouped in more parts, which aren't merged again, and not before the shuffle."""
     monkeypatch.setattr(quality, "PART_ROWS", 10_000)
