@@ -9,7 +9,7 @@ key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from breathline.operators.common import arrival_order
@@ -61,13 +61,19 @@ def measurement_validity_summary(spark: SparkSession, base_dir: str) -> DataFram
 def refetch_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream readings fetched more than once with different values, and the value kept.
 
-    Rows are shuffled once, by reading; copies and fetches are then grouped where they are.
+    Rows are shuffled once, by reading.  The few readings whose values differ are found
+    where they are, and only their copies and fetches are grouped.
     """
     m = Tables(spark, base_dir).measurements.select("stream_id", "time", "fetch_id", "pos", "value", "landed_at")
     timed = _dealt(m.where(F.col("time").isNotNull() & (F.col("time") != 0)), "stream_id", "time")
-    a = _arrivals(timed, ["stream_id", "time"], ["value", "landed_at"])
-    order = arrival_order()
     value = F.col("value") + F.lit(0.0)  # makes the two zeros one
+    reading = Window.partitionBy("stream_id", "time")
+    filled = F.count("value").over(reading)
+    differs = ((F.min(value).over(reading) != F.max(value).over(reading))
+               | ((filled > 0) & (filled < F.count(F.lit(1)).over(reading))))
+    differing = timed.withColumn("differs", differs).where("differs").drop("differs")
+    a = _arrivals(differing, ["stream_id", "time"], ["value", "landed_at"])
+    order = arrival_order()
     g = (a.groupBy("stream_id", "time")
          .agg(F.count(F.lit(1)).alias("arrivals"),
               F.size(F.collect_set("fetch_id")).cast("long").alias("fetches"),

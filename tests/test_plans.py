@@ -37,3 +37,10 @@ def test_tasks_group_a_bounded_number_of_arrivals(spark, sf001, monkeypatch, que
     parts = read_table(spark, sf001, "measurements").count() // 10_000 + 1
     deepest = plan[plan.rindex("Exchange"):]
     assert parts > 4 and f", {parts}), REPARTITION_BY_NUM" in deepest and "Aggregate" not in deepest
+
+
+def test_only_readings_with_different_values_are_grouped(spark, sf001):
+    """Nearly all readings have one value; they leave before copies and fetches are grouped."""
+    plan = quality.refetch_conflicts(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    deepest = plan[plan.rindex("Aggregate"):]
+    assert "Filter" in deepest and "Window" in deepest[deepest.index("Filter"):]
