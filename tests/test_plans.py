@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from breathline.plans import history, quality
+from breathline.plans import exports, history, quality
 from breathline.sources.tables import read_table
 
 
@@ -44,3 +44,16 @@ def test_only_readings_with_different_values_are_grouped(spark, sf001):
     plan = quality.refetch_conflicts(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     deepest = plan[plan.rindex("Aggregate"):]
     assert "Filter" in deepest and "Window" in deepest[deepest.index("Filter"):]
+
+
+def test_export_lines_keep_the_order_of_their_rows(spark):
+    """New lines go on from a file's last one by the place that their rows already have."""
+    rows = spark.createDataFrame(
+        [("a.csv", 8, "n", "2025-01-01T00:00:01.000", "", "", [1.5, None], 2),
+         ("b.csv", 1, "n", "2025-01-01T00:00:00.000", "", "", [2.0, 3.0], 1)],
+        "file_name string, object_id long, session_name string, timestamp string, latitude string, "
+        "longitude string, values array<double>, place long")
+    lines = exports._line_numbers(rows, spark.createDataFrame([("a.csv", 20)], "file_name string, last_line int"))
+    assert "Window" not in lines._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, lines.collect())) == [
+        ("a.csv", 22, "8,n,2025-01-01T00:00:01.000,,,1.5,"), ("b.csv", 10, "1,n,2025-01-01T00:00:00.000,,,2,3")]
