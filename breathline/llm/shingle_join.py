@@ -67,20 +67,22 @@ def frequent_shingles(docs: DataFrame, k: int) -> tuple[np.ndarray, np.ndarray]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
 
-        def repeated() -> pa.RecordBatch:
-            hashes, n = np.unique(np.concatenate(held), return_counts=True)
+        def frequent() -> pa.RecordBatch:
+            shingles = np.concatenate(held)
+            shingles.sort()
+            hashes, n = np.unique(shingles[2:][shingles[2:] == shingles[:-2]], return_counts=True)
             return pa.RecordBatch.from_arrays(
-                [pa.array(hashes[n > 2].view(np.int64)), pa.array(n[n > 2])], names=["shingle", "n"])
+                [pa.array(hashes.view(np.int64)), pa.array(n + 2)], names=["shingle", "n"])
 
         for part in slices(batches):
             own = distinct_shingles(part.column("text"), k)
             held += own
             size += sum(map(len, own))
             if size > COUNTED_AT_ONCE:
-                yield repeated()
+                yield frequent()
                 held, size = [], 0
         if size:
-            yield repeated()
+            yield frequent()
 
     top = (docs.select("text").mapInArrow(count, "shingle long, n long")
            .groupBy("shingle").agg(F.sum("n").alias("n"))
@@ -90,6 +92,12 @@ def frequent_shingles(docs: DataFrame, k: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[order], top["n"].to_numpy(np.int64)[order]
 
 
+def repeated(ordered: np.ndarray) -> np.ndarray:
+    """Which of the sorted numbers stand there more than once."""
+    same = ordered[1:] == ordered[:-1]
+    return np.append(False, same) | np.append(same, False)
+
+
 def shingle_digests(docs: DataFrame, k: int) -> DataFrame:
     """Per document: doc_id, text_key, n_shingles and set_key (null without words)."""
 
@@ -141,58 +149,82 @@ def rarest_shingles(docs: DataFrame, k: int, percent: int) -> Callable[[Batches]
     return choose
 
 
-def entry_parts(rows: DataFrame, ranges: int, choose: Callable[[Batches], Batches]) -> DataFrame:
+def packed_entries(batches: Batches, ranges: int) -> Batches:
     """The entries of all classes in packed rows, in order of their shingles.
 
     An entry is a shingle, its class and the entries that a link of the class needs.
     What several classes of one part have is known to be shared: it goes into a row
     of its own, and the part's range of shingles gets it only once. So a range holds
-    an entry once per part, however many documents have it.
+    an entry once per part, however many documents have it. In memory an entry is a
+    shingle and the place of its class; classes have their keys once.
     """
     borders = np.array([(i << 64) // ranges for i in range(1, ranges)], dtype=np.uint64)
-
-    def row(home: str, shingles: np.ndarray, keys: np.ndarray, needed: np.ndarray) -> dict:
-        own, at, owner = np.unique(keys, return_index=True, return_inverse=True)
-        return {"home": home, "n": len(shingles), "n_keys": len(own),
-                "shingles": packed_numbers(np.diff(shingles, prepend=np.uint64(0))),
-                "owners": packed_numbers(owner.astype(np.uint32)),
-                "keys": packed_numbers(own), "needed": packed_numbers(needed[at])}
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple] = []
-        size = 0
-
-        def flush() -> pa.RecordBatch:
-            shingles, keys, needed = map(np.concatenate, zip(*held))
-            held.clear()
-            order = np.lexsort((keys, shingles))
-            shingles, keys, needed = shingles[order], keys[order], needed[order]
-            first = np.append(True, shingles[1:] != shingles[:-1])
-            new = first | np.append(True, keys[1:] != keys[:-1])
-            shingles, keys, needed, first = shingles[new], keys[new], needed[new], first[new]
-            shared = ~first | ~np.append(first[1:], True)
-            rows = [row(uuid.uuid4().hex, shingles[shared], keys[shared], needed[shared])] if shared.any() else []
-            shingles, keys, needed = shingles[first], keys[first], needed[first]
-            cuts = [0, *np.searchsorted(shingles, borders), len(shingles)]
-            rows += [row(str(i), shingles[a:b], keys[a:b], needed[a:b])
-                     for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
-            return pa.RecordBatch.from_pylist(rows, PARTS)
-
-        for batch in choose(batches):
-            lists = batch.column("rarest")
-            sizes = np.diff(lists.offsets.to_numpy())
-            held.append((lists.flatten().to_numpy().view(np.uint64),
-                         np.repeat(batch.column("set_key").to_numpy(), sizes),
-                         np.repeat(batch.column("needed").to_numpy(), sizes)))
-            size += len(held[-1][0])
-            if size >= PART_ENTRIES:
-                yield flush()
-                size = 0
-        if size:
+    held: list[pa.RecordBatch] = []
+    known: set[int] = set()
+    size = 0
+
+    def flush() -> pa.RecordBatch:
+        keys, needed = (np.concatenate([b.column(c).to_numpy() for b in held]) for c in ("set_key", "needed"))
+        lists = [b.column("rarest") for b in held]
+        owner = np.repeat(np.arange(len(keys), dtype=np.uint32),
+                          np.concatenate([np.diff(x.offsets.to_numpy()) for x in lists]))
+        shingles = np.concatenate([x.flatten().to_numpy() for x in lists]).view(np.uint64)
+        del lists
+        held.clear()
+        known.clear()
+        order = np.argsort(shingles)
+        shingles, owner = shingles[order], owner[order]
+        del order
+        shared = repeated(shingles)
+
+        def row(home: str, shingles: np.ndarray, owner: np.ndarray) -> dict:
+            own, at = np.unique(owner, return_inverse=True)
+            return {"home": home, "n": len(shingles), "n_keys": len(own),
+                    "shingles": packed_numbers(np.diff(shingles, prepend=np.uint64(0))),
+                    "owners": packed_numbers(at.astype(np.uint32)),
+                    "keys": packed_numbers(keys[own]), "needed": packed_numbers(needed[own])}
+
+        rows = [row(uuid.uuid4().hex, shingles[shared], owner[shared])] if shared.any() else []
+        first = np.append(True, shingles[1:] != shingles[:-1])
+        shingles, owner = shingles[first], owner[first]
+        cuts = [0, *np.searchsorted(shingles, borders), len(shingles)]
+        rows += [row(str(i), shingles[a:b], owner[a:b])
+                 for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+        return pa.RecordBatch.from_pylist(rows, PARTS)
+
+    for batch in batches:
+        # equal sets have equal entries: one of them stands for all
+        new = [key not in known and not known.add(key) for key in batch.column("set_key").to_pylist()]
+        held.append(batch.filter(pa.array(new, pa.bool_())))
+        size += len(held[-1].column("rarest").flatten())
+        if size >= PART_ENTRIES:
             yield flush()
-
-    return rows.mapInArrow(pack, "home string, n long, n_keys long, shingles binary, owners binary, "
-                                   "keys binary, needed binary")
+            size = 0
+    if size:
+        yield flush()
+
+
+def entries_in_common(parts: pa.Table) -> pa.Table:
+    """The entries of one range of shingles, packed by packed_entries(), that several classes have."""
+    ends = np.cumsum(parts.column("n").to_numpy())
+    shingles, owner = np.empty(ends[-1], dtype=np.uint64), np.empty(ends[-1], dtype=np.uint32)
+    keys, needed, n_keys = [], [], 0
+    for end, p in zip(ends, (p for batch in parts.to_batches(1) for p in batch.to_pylist())):
+        np.cumsum(unpacked_numbers(p["shingles"], p["n"], np.uint64), out=shingles[end - p["n"]:end])
+        np.add(unpacked_numbers(p["owners"], p["n"], np.uint32), np.uint32(n_keys), out=owner[end - p["n"]:end])
+        keys.append(unpacked_numbers(p["keys"], p["n_keys"], np.int64))
+        needed.append(unpacked_numbers(p["needed"], p["n_keys"], np.int64))
+        n_keys += p["n_keys"]
+    order = np.argsort(shingles)
+    shingles = shingles[order]
+    shared = repeated(shingles)  # few are, and only their classes are looked up
+    shingles, owner = shingles[shared], owner[order[shared]]
+    keys, needed = np.concatenate(keys)[owner], np.concatenate(needed)[owner]
+    start = np.flatnonzero(np.append(True, shingles[1:] != shingles[:-1])[:len(shingles)])
+    several = np.minimum.reduceat(keys, start) != np.maximum.reduceat(keys, start)
+    keep = np.repeat(several, np.diff(np.append(start, len(shingles))))
+    return pa.table({"shingle": shingles[keep].view(np.int64), "set_key": keys[keep],
+                     "needed": needed[keep]})
 
 
 def shared_entries(rows: DataFrame, total: int, choose: Callable[[Batches], Batches] = iter) -> DataFrame:
@@ -201,25 +233,10 @@ def shared_entries(rows: DataFrame, total: int, choose: Callable[[Batches], Batc
     rows: set_key, needed and rarest, or what `choose` makes them of in the same task.
     total: how many entries there are, about.
     """
-
-    def find(parts: pa.Table) -> pa.Table:
-        found = []
-        for p in parts.to_pylist():
-            owner = unpacked_numbers(p["owners"], p["n"], np.uint32)
-            found.append((np.cumsum(unpacked_numbers(p["shingles"], p["n"], np.uint64)),
-                          unpacked_numbers(p["keys"], p["n_keys"], np.int64)[owner],
-                          unpacked_numbers(p["needed"], p["n_keys"], np.int64)[owner]))
-        shingles, keys, needed = map(np.concatenate, zip(*found))
-        order = np.argsort(shingles, kind="stable")
-        shingles, keys, needed = shingles[order], keys[order], needed[order]
-        start = np.flatnonzero(np.append(True, shingles[1:] != shingles[:-1]))
-        several = np.minimum.reduceat(keys, start) != np.maximum.reduceat(keys, start)
-        keep = np.repeat(several, np.diff(np.append(start, len(shingles))))
-        return pa.table({"shingle": shingles[keep].view(np.int64), "set_key": keys[keep],
-                         "needed": needed[keep]})
-
-    return (entry_parts(rows, max(1, -(-total // PART_ENTRIES)), choose).groupBy("home")
-            .applyInArrow(find, "shingle long, set_key long, needed long"))
+    ranges = max(1, -(-total // PART_ENTRIES))
+    return (rows.mapInArrow(lambda batches: packed_entries(choose(batches), ranges),
+                            "home string, n long, n_keys long, shingles binary, owners binary, keys binary, needed binary")
+            .groupBy("home").applyInArrow(entries_in_common, "shingle long, set_key long, needed long"))
 
 
 def meeting_places(entries: DataFrame) -> DataFrame:
