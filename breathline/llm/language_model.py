@@ -39,6 +39,7 @@ PART_TOKENS = 4_000_000
 BUCKET_DOCUMENTS = 8_000  # word pairs of about so many documents are counted together
 SWEEPS = 4
 KEPT_SWEEPS = 2
+USED = range(SWEEPS - KEPT_SWEEPS - 1, SWEEPS)  # a kept sweep's pairs were seated by the state before it
 STRENGTH = 1.0  # concentration of every restaurant
 ORDER = 3       # letters of context
 END = 256       # the letter after a word's last one
@@ -387,10 +388,13 @@ def spelling_of(spelling: Spelling, words: pa.Array) -> np.ndarray:
 def word_tables(now: Sweep, keys: np.ndarray, counts: np.ndarray, words: pa.Array,
                 before: Sweep | None) -> np.ndarray:
     """Tables of each word in this sweep, given the state before; one each to begin with."""
-    if before is None:
-        return np.minimum(counts, 1).astype(np.float64)
-    new = (STRENGTH + now.discount * before.tables) * spelling_of(before.spelling, words)
-    return sample_tables(counts, new, now.discount, mix(keys.view(np.uint64)) + np.uint64(now.number << 32))
+    tables = np.minimum(counts, 1).astype(np.float64)
+    many = np.flatnonzero(counts > 1)
+    if before is not None and len(many):
+        new = (STRENGTH + now.discount * before.tables) * spelling_of(before.spelling, words.take(pa.array(many)))
+        tables[many] = sample_tables(counts[many], new, now.discount,
+                                     mix(keys[many].view(np.uint64)) + np.uint64(now.number << 32))
+    return tables
 
 
 def pair_tables(before: np.ndarray, keys: np.ndarray, counts: np.ndarray, p: np.ndarray,
@@ -424,8 +428,9 @@ def seated_anew(pairs: DataFrame, rated: DataFrame, sweep: int) -> DataFrame:
             .groupBy("key").agg(F.sum("customers").alias("customers"), F.sum("opened").alias("opened")))
 
 
-def letter_orders(words: DataFrame, now: Sweep, before: Sweep | None) -> None:
-    """Seat the shared parent's words (key, word, customers) and the letters their tables order."""
+def letter_orders(words: DataFrame, now: Sweep | None, before: Sweep | None) -> tuple[np.ndarray, np.ndarray]:
+    """Letters that the tables of the shared parent's words (key, word, customers) order: sorted cells
+    and their customers. The cell -1 has the number of tables."""
 
     def orders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -443,35 +448,44 @@ def letter_orders(words: DataFrame, now: Sweep, before: Sweep | None) -> None:
     found = (words.where("customers > 0").select("key", "customers", "word")
              .mapInArrow(orders, "cell long, n double")
              .groupBy("cell").agg(F.sum("n").alias("n")).orderBy("cell").toPandas())
-    cells, n = found["cell"].to_numpy(np.int64), found["n"].to_numpy(np.float64)
-    now.tables = float(n[0]) if len(n) else 0.0
-    now.spelling = seat_letters(cells[1:], n[1:], before.spelling if before else None, now.number)
+    return found["cell"].to_numpy(np.int64), found["n"].to_numpy(np.float64)
 
 
-def learn(words: DataFrame, pairs: DataFrame) -> list[DataFrame]:
-    """All sweeps: each word's probability p in the parent and the tables opened after it, by key.
+def learn(words: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each word's total n, its discount and, for the sweeps in USED, its probability p in the
+    parent and the tables opened after it, by key.
 
-    words: key, word, discount, and from seat_pairs() the numbers of words before and after;
-    pairs: those that occur again. To begin with, every pair has one table.
+    words: key, n, word, discount, and from seat_pairs() the numbers of words before and after;
+    pairs: those that occur again. To begin with, every pair has one table. Words whose pairs
+    all occur once, most of a vocabulary, keep their seats: they are rated once, at the end.
     """
     spark = words.sparkSession
-    before, sweeps = None, []
+    before, sweeps, states = None, [], []
     rates = "key long, p double, opened double, discount double"
-    seats = words.select("key", "word", "discount", F.col("leaders").cast("double").alias("customers"),
-                         F.col("followers").cast("double").alias("opened"))
+    reseated = (F.col("leaders") > F.col("once_leaders")) | (F.col("followers") > F.col("once_followers"))
+    start = ["key", "word", "discount", F.col("leaders").cast("double").alias("customers"),
+             F.col("followers").cast("double").alias("opened")]
+    moving, still = words.where(reseated), words.where(~reseated).select("n", *start)
+    totals = [F.coalesce(F.sum("customers"), F.lit(0.0)), F.count_if(F.col("customers") == 1),
+              F.count_if(F.col("customers") == 2)]
+    still_totals, still_orders = still.agg(*totals).first(), letter_orders(still.where("customers = 1"), None, None)
+    seats = moving.select(*start)
     for number in range(SWEEPS):
         if sweeps:
             folder = fresh_dir(spark, "word-seats")
             again = seated_anew(pairs, sweeps[-1], number)
-            (words.join(again, "key", "left").select(
+            (moving.join(again, "key", "left").select(
                 "key", "word", "discount", (F.col("once_leaders") + F.coalesce("customers", F.lit(0.0))).alias("customers"),
                 (F.col("once_followers") + F.coalesce("opened", F.lit(0.0))).alias("opened")).write.parquet(folder))
             seats = spark.read.parquet(folder)
-        customers, once, twice = seats.agg(
-            F.coalesce(F.sum("customers"), F.lit(0.0)), F.count_if(F.col("customers") == 1),
-            F.count_if(F.col("customers") == 2)).first()
+        customers, once, twice = map(sum, zip(still_totals, seats.agg(*totals).first()))
         now = Sweep(number, discount_from(once, twice), customers, 0.0, None)
-        letter_orders(seats, now, before)
+        own = letter_orders(seats.select("key", "word", "customers").union(
+            still.where("customers > 1").select("key", "word", "customers")), now, before)
+        cells, at = np.unique(np.concatenate([still_orders[0], own[0]]), return_inverse=True)
+        n = np.bincount(at, np.concatenate([still_orders[1], own[1]]), minlength=len(cells))
+        now.tables = float(n[0]) if len(n) else 0.0
+        now.spelling = seat_letters(cells[1:], n[1:], before.spelling if before else None, number)
 
         def rate(batches: Iterator[pa.RecordBatch], now=now, before=before) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -485,8 +499,27 @@ def learn(words: DataFrame, pairs: DataFrame) -> list[DataFrame]:
         folder = fresh_dir(spark, "word-rates")
         seats.mapInArrow(rate, rates).write.parquet(folder)
         sweeps.append(spark.read.schema(rates).parquet(folder))
+        states.append(now)
         before = now
-    return sweeps
+
+    def rate_still(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                keys, customers = batch.column("key").to_numpy(), batch.column("customers").to_numpy()
+                # the first of these sweeps only seats pairs that occur again, of which these words have none
+                p = [np.zeros(len(keys)), *(states[i].of_words(keys, customers, batch.column("word"), states[i - 1])[1]
+                                            for i in USED[1:])]
+                opened = batch.column("opened")
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("key"), batch.column("n"), batch.column("discount"),
+                     *(c for x in p for c in (pa.array(x), opened))], names=names)
+
+    names = ["key", "total", "discount", *(f"{name}{i}" for i in USED for name in ("p", "opened"))]
+    rated = moving.select("key", F.col("n").alias("total"), "discount")
+    for i in USED:
+        rated = rated.join(sweeps[i].select("key", F.col("p").alias(f"p{i}"), F.col("opened").alias(f"opened{i}")), "key")
+    return rated.select(*names).union(still.mapInArrow(
+        rate_still, "key long, total long, " + ", ".join(f"{name} double" for name in names[2:])))
 
 
 def score_texts(docs: DataFrame, held_out) -> DataFrame:
@@ -518,15 +551,8 @@ def score_texts(docs: DataFrame, held_out) -> DataFrame:
      .write.parquet(folder))
     words = spark.read.parquet(folder)
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    sweeps = learn(words, again)
-
-    # a kept sweep's pairs were seated by the state before it
-    used = range(SWEEPS - KEPT_SWEEPS - 1, SWEEPS)
-    rated = words.select("key", F.col("n").alias("total"), "discount")
-    for i in used:
-        rated = rated.join(sweeps[i].select(
-            "key", F.col("p").alias(f"p{i}"), F.col("opened").alias(f"opened{i}")), "key")
-    numbers = ["discount"] + [f"{name}{i}" for i in used for name in ("p", "opened")]
+    rated = learn(words, again)
+    numbers = rated.columns[2:]
     wanted = vocabularies.select("part", "local", "key").join(rated, "key").select(
         "part", "local", "key", "total", *numbers, F.lit(None).cast("binary").alias("ids"),
         F.lit(None).cast("binary").alias("word"))
@@ -543,7 +569,7 @@ def score_texts(docs: DataFrame, held_out) -> DataFrame:
         before, after = unlinked(links)
         discount = words["discount"].to_numpy(np.float64)[before]
         p = np.zeros(len(links))
-        for i in used[1:]:
+        for i in USED[1:]:
             last_p, last_opened, now_p, opened = (words[f"{name}{at}"].to_numpy(np.float64)
                                                   for at in (i - 1, i) for name in ("p", "opened"))
             tables = pair_tables(keys[before], keys[after], count, last_p[after], last_opened[before], discount, i)

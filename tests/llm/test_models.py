@@ -85,6 +85,22 @@ def test_parent_counts_contexts_not_tokens(spark, table):
     assert got[1000] - math.log10(1 / 300) > got[1001]
 
 
+def test_sweeps_seat_only_words_of_repeated_pairs(table, monkeypatch):
+    """Words whose pairs all occur once are rated at the end, not written in every sweep."""
+    rated, seated_anew = [], language_model.seated_anew
+
+    def seat(pairs, words, sweep):
+        rated.append({r.key for r in words.select("key").collect()})
+        return seated_anew(pairs, words, sweep)
+
+    monkeypatch.setattr(language_model, "seated_anew", seat)
+    rows = [(i, f"red fox {2 * i}x {2 * i + 1}x") for i in range(50)]
+    got = language_model.score_texts(table(rows), F.lit(False)).collect()
+    assert len(got) == 50 and all(r.n_known == 5 and math.isfinite(r.score) for r in got)
+    # "red", "fox" and the text end that "red" always follows
+    assert rated and all(len(keys) == 3 for keys in rated)
+
+
 def test_fingerprints_estimate_the_similarity(table, corpus):
     got = fingerprints.fingerprint_documents(table(corpus)).collect()
     rows = sorted(((fingerprints.FIRST_ID if i is None else i, t or "") for i, t in corpus))
